@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from ledgerlint.schema import MONEY
 
 # yyyy-MM-dd HH:mm:ss with an optional fraction of 1 to 6 digits.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
+TIMESTAMP_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?\z"
 
 # Optional minus, digits, optional point followed by 1 or 2 digits.
-AMOUNT_PATTERN = r"^-?[0-9]+([.][0-9]{1,2})?$"
+AMOUNT_PATTERN = r"\A-?[0-9]+([.][0-9]{1,2})?\z"
 
 
 def _c(col: str | Column) -> Column:
