@@ -171,12 +171,10 @@ def run_file_flow(
     result = FileFlowResult(run_id, total, clean_n, failed_n, pct, status)
 
     if suite is not None:
-        results = ex.evaluate(read_snapshot(spark, state.clean), suite)
-        record_results(results, config.LANDING_SUITE, run_name(run_id, as_of), as_of.date(), state.history)
-        failed = [
-            f"{r['expectation']}({r['column_name']})"
-            for r in results.filter(~F.coalesce(F.col("success"), F.lit(False))).orderBy("ordinal").collect()
-        ]
+        results = ex.evaluate(read_snapshot(spark, state.clean), suite).collect()
+        stored = spark.createDataFrame(results, ex.RESULT_ROW_SCHEMA)
+        record_results(stored, config.LANDING_SUITE, run_name(run_id, as_of), as_of.date(), state.history)
+        failed = ex.failed_names(results)
         result.suite_status = "FAILED" if failed else "SUCCESS"
         if failed:
             raise SuiteFailedError(config.LANDING_SUITE, failed)

@@ -58,7 +58,7 @@ def quarantine_merge_batch(rows: DataFrame, held_now: DataFrame, as_of: dt.datet
     """
     invalid = routing.invalid_rows(rows, transaction_rules(as_of)).select(*HELD_COLUMNS).distinct()
     invalid = invalid.join(held_now.select("src_row_id"), "src_row_id", "left_anti")
-    fresh = merge.new_rows(invalid, held_now, ["trans_id"])
+    fresh = merge.new_rows_spread_nulls(invalid, held_now, ["trans_id"])
     keyed = fresh.filter(F.col("trans_id").isNotNull())
     first = keyed.groupBy("trans_id").agg(F.min("batch_id").alias("batch_id"))
     return keyed.join(first, ["trans_id", "batch_id"], "left_semi").select(*HELD_COLUMNS).unionByName(
