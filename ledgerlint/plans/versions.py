@@ -118,6 +118,59 @@ WHERE p.table_clean <> (l.file_outcome = 'valid') OR p.table_quarantined <> (l.f
 """
 
 
+def flow_divergence_by_day(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime = config.DEFAULT_AS_OF
+) -> DataFrame:
+    """Per load date of each id's latest row: ids whose routing differs between the two flows.
+
+    ``table_clean_only`` counts ids the table flow cleans while the file flow
+    does not (an older valid row behind a newer invalid or undecided one);
+    ``table_quarantine_only`` counts ids the table flow quarantines while the
+    file flow does not.  Watching these over time shows how far the two flows
+    drift apart on live data.
+    """
+    raw = read_table(spark, tables_dir, RAW).filter(F.col("trans_id").isNotNull())
+    rules = transaction_rules(as_of)
+    order = F.struct(F.col("trans_timestamp").isNotNull(), F.col("trans_timestamp"), F.col("src_row_id"))
+    per_id = raw.groupBy("trans_id").agg(
+        F.bool_or(rules.valid()).alias("table_clean"),
+        F.bool_or(rules.invalid()).alias("table_quarantined"),
+        F.max_by(F.struct(rules.verdict().alias("verdict"), F.col("load_date")), order).alias("latest"),
+    )
+    clean_only = F.col("table_clean") & (F.col("latest.verdict") != "valid")
+    held_only = F.col("table_quarantined") & (F.col("latest.verdict") != "invalid")
+    return per_id.groupBy(F.col("latest.load_date").alias("load_date")).agg(
+        F.count(F.lit(1)).alias("ids"),
+        F.count_if(clean_only | held_only).alias("diverging_ids"),
+        F.count_if(clean_only).alias("table_clean_only"),
+        F.count_if(held_only).alias("table_quarantine_only"),
+    )
+
+
+FLOW_DIVERGENCE_BY_DAY_SQL = f"""
+WITH judged AS (
+  SELECT trans_id, trans_timestamp, src_row_id, load_date,
+         CASE WHEN {OK_SQL} IS NULL THEN 'undecided' WHEN {OK_SQL} THEN 'valid' ELSE 'invalid' END AS verdict
+  FROM raw_transactions WHERE trans_id IS NOT NULL
+), per_id AS (
+  SELECT trans_id, bool_or(verdict = 'valid') AS table_clean, bool_or(verdict = 'invalid') AS table_quarantined
+  FROM judged GROUP BY trans_id
+), latest AS (
+  SELECT trans_id, verdict, load_date FROM judged
+  QUALIFY row_number() OVER (PARTITION BY trans_id ORDER BY {LATEST_ORDER_SQL}) = 1
+), flags AS (
+  SELECT l.load_date, p.table_clean AND l.verdict <> 'valid' AS clean_only,
+         p.table_quarantined AND l.verdict <> 'invalid' AS held_only
+  FROM per_id p JOIN latest l USING (trans_id)
+)
+SELECT load_date, CAST(count(*) AS BIGINT) AS ids,
+       CAST(count(*) FILTER (WHERE clean_only OR held_only) AS BIGINT) AS diverging_ids,
+       CAST(count(*) FILTER (WHERE clean_only) AS BIGINT) AS table_clean_only,
+       CAST(count(*) FILTER (WHERE held_only) AS BIGINT) AS table_quarantine_only
+FROM flags GROUP BY load_date
+"""
+
+
 def multi_version_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids stored in several versions: how many, over what time span, and whether amounts conflict.
 
