@@ -46,3 +46,13 @@ def split_latest(df: DataFrame, rules: RuleSet, keys: Sequence[str] = ("trans_id
     """
     latest = latest_per_key(df, keys, order)
     return latest.filter(rules.valid()), latest.filter(rules.invalid())
+
+
+def first_step_latest(df: DataFrame, step_col: str, keys: Sequence[str] = ("trans_id",), order=None) -> DataFrame:
+    """Per key, the latest row of the earliest step (batch, day) that has a row for it.
+
+    This is what processing the steps one at a time, in ascending order, with
+    an insert-only merge of the latest row per key would keep.
+    """
+    order = list(order) if order is not None else latest_order()
+    return latest_per_key(df, keys, [F.col(step_col).asc(), *order])

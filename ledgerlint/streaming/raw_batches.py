@@ -11,19 +11,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlint import config
 from ledgerlint.functions.rules import transaction_rules
-from ledgerlint.operators import merge, metrics, routing
+from ledgerlint.operators import dedup, merge, metrics, routing
 from ledgerlint.schema import HELD_COLUMNS, HELD_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, TXN_COLUMNS, TXN_SCHEMA
 from ledgerlint.streaming.common import EPOCH, read_epochs, with_trigger, write_epoch
 
-_RN = "__rn"
-
 
 def raw_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The batch-partitioned raw table as a stream of newly landed files."""
@@ -33,37 +31,16 @@ def raw_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
     return reader.parquet(source_dir).select(*RAW_COLUMNS)
 
 
-def first_batch_latest_valid(rows: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Per id, the latest valid row of the earliest batch that has a valid row for it."""
-    valid = routing.valid_rows(rows, transaction_rules(as_of))
-    w = Window.partitionBy("trans_id").orderBy(
-        F.col("batch_id").asc(), F.col("trans_timestamp").desc_nulls_last(), F.col("src_row_id").desc()
-    )
-    return valid.withColumn(_RN, F.row_number().over(w)).filter(F.col(_RN) == 1).drop(_RN)
-
-
 def clean_merge_batch(rows: DataFrame, clean_now: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Rows a micro-batch adds to the clean table (insert-only)."""
-    return merge.new_rows(first_batch_latest_valid(rows, as_of), clean_now).select(*TXN_COLUMNS)
+    """Rows a micro-batch adds to the clean table: per new id, the latest valid row of its earliest batch."""
+    valid = routing.valid_rows(rows, transaction_rules(as_of))
+    return merge.new_rows(dedup.first_step_latest(valid, "batch_id"), clean_now).select(*TXN_COLUMNS)
 
 
 def quarantine_merge_batch(rows: DataFrame, held_now: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Rows a micro-batch appends to the quarantine (insert-only, once per ``src_row_id``).
-
-    An invalid row is appended when its id is NULL, or when the id is not held
-    yet and this is the earliest batch of the micro-batch with invalid rows for
-    it (all of that batch's rows for the id are appended).  The earliest batch
-    is found with a grouped aggregation and a semi-join rather than a window,
-    so a hot id is combined map-side and its join can be split by AQE.
-    """
+    """Rows a micro-batch appends to the quarantine (insert-only, once per ``src_row_id``)."""
     invalid = routing.invalid_rows(rows, transaction_rules(as_of)).select(*HELD_COLUMNS).distinct()
-    invalid = invalid.join(held_now.select("src_row_id"), "src_row_id", "left_anti")
-    fresh = merge.new_rows_spread_nulls(invalid, held_now, ["trans_id"])
-    keyed = fresh.filter(F.col("trans_id").isNotNull())
-    first = keyed.groupBy("trans_id").agg(F.min("batch_id").alias("batch_id"))
-    return keyed.join(first, ["trans_id", "batch_id"], "left_semi").select(*HELD_COLUMNS).unionByName(
-        fresh.filter(F.col("trans_id").isNull()).select(*HELD_COLUMNS)
-    )
+    return merge.first_step_new_rows(invalid, held_now, "batch_id").select(*HELD_COLUMNS)
 
 
 def clean_table(spark: SparkSession, out_dir: str, base_clean: DataFrame | None) -> DataFrame:
