@@ -41,3 +41,32 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+TABLE_NAMES = (RAW, LANDING, SETTLED, HELD, RUN_LOG, SUITE_OUTCOMES, VALIDATION_HISTORY, SPECS)
+
+
+def register_tables(spark: SparkSession, tables_dir: str, names=TABLE_NAMES) -> list[str]:
+    """Registers each table found in ``tables_dir`` as a temporary view under its name."""
+    done = []
+    for name in names:
+        path = table_path(tables_dir, name)
+        if path_exists(spark, path):
+            spark.read.parquet(path).createOrReplaceTempView(name)
+            done.append(name)
+    return done
+
+
+def read_query(spark: SparkSession, sql: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
+    """A batch defined by a SQL query.
+
+    Without ``url`` the query runs in Spark over registered tables or views;
+    with a JDBC ``url`` it is sent to that database and read back in parallel
+    partitions only if ``properties`` name a partition column and bounds.
+    """
+    if url is None:
+        return spark.sql(sql)
+    reader = spark.read.format("jdbc").option("url", url).option("query", sql)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    return reader.load()
