@@ -11,34 +11,31 @@ from pyspark.sql import functions as F
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per column: rows, NULLs, distinct non-NULL values, least and greatest value as text.
 
-    All statistics come from a single aggregation; minimum and maximum follow
-    the column's own type order and are cast to text afterwards.
+    Each column gets its own aggregation reading only that column, and the
+    results are unioned.  Counting distinct values of many columns in one
+    aggregation would make Spark copy every full row once per column
+    (``Expand``) before the shuffle; one narrow pass per column keeps the
+    shuffle to that column's distinct values.  Minimum and maximum follow the
+    column's own type order and are cast to text afterwards.
     """
     columns = list(columns or df.columns)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(columns):
+    parts = []
+    for c in columns:
         col = F.col(c)
-        aggs += [
-            F.count(col).alias(f"__n{i}"),
-            F.count_distinct(col).alias(f"__d{i}"),
-            F.min(col).alias(f"__lo{i}"),
-            F.max(col).alias(f"__hi{i}"),
-        ]
-    totals = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
+        parts.append(
+            df.select(c).agg(
                 F.lit(c).alias("column_name"),
-                F.col("__rows").alias("rows"),
-                (F.col("__rows") - F.col(f"__n{i}")).alias("nulls"),
-                F.col(f"__d{i}").alias("distinct_values"),
-                F.col(f"__lo{i}").cast("string").alias("min_value"),
-                F.col(f"__hi{i}").cast("string").alias("max_value"),
+                F.count(F.lit(1)).alias("rows"),
+                (F.count(F.lit(1)) - F.count(col)).alias("nulls"),
+                F.count_distinct(col).alias("distinct_values"),
+                F.min(col).cast("string").alias("min_value"),
+                F.max(col).cast("string").alias("max_value"),
             )
-            for i, c in enumerate(columns)
-        ]
-    )
-    return totals.select(F.inline(rows))
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def approx_distinct_per_group(df: DataFrame, by: Sequence[str], columns: dict[str, str], rsd: float = 0.01):

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ledgerlint.functions import parsing
 from ledgerlint.schema import LANDING_COLUMNS, LANDING_TYPED_SCHEMA
+from ledgerlint.sources.sinks import MAX_RECORDS_PER_FILE
 
 TEXT_FIELDS = ("trans_id", "acct_number", "customer_id", "trans_type")
 
@@ -101,14 +102,16 @@ def write_dated_csv(df: DataFrame, root: str, date_col: str = "load_date") -> No
     """Writes the six landing columns as CSV with a header, one folder per date.
 
     Writing a date again replaces that date's files and leaves other dates
-    alone (dynamic partition overwrite).  Timestamps keep microseconds.
+    alone (dynamic partition overwrite).  Timestamps keep microseconds.  Rows
+    are not shuffled by date first, so a date with a large share of the rows
+    is still written by many tasks.
     """
     out = df.select(
         F.coalesce(F.date_format(date_col, "yyyyMMdd"), F.lit("undated")).alias("day"), *LANDING_COLUMNS
     )
     (
-        out.repartition("day")
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
