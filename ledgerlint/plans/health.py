@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,7 +106,7 @@ SELECT batch_id, total_records, failed_records, failure_pct FROM p WHERE failure
 """
 
 
-def build_run_record(raw: DataFrame, run_id: str, as_of: dt.datetime, started: dt.datetime) -> DataFrame:
+def build_run_record(raw: DataFrame, run_id: str, as_of: dt.datetime, started: float) -> DataFrame:
     """The table-flow audit row over the pending rows of ``raw``."""
     counts = metrics.input_metrics(routing.pending(raw), transaction_rules(as_of))
     graded = metrics.with_table_health(counts)
@@ -119,7 +120,7 @@ def run_record(
     as_of: dt.datetime = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Builds the audit row of one table-flow run, appends it to a run log and returns it as stored."""
-    started = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    started = time.time()
     raw = read_table(spark, tables_dir, RAW)
     log_dir = f"{new_work_dir(spark, 'run-log')}/run_log"
     build_run_record(raw, run_id, as_of, started).write.mode("append").parquet(log_dir)

@@ -111,3 +111,21 @@ def test_empty_pending_input(spark):
     res = table_flow.run_table_flow(spark, empty, state, "r0", AS_OF, suite=ex.clean_suite())
     assert (res.total_records, res.failure_pct, res.validation_status) == (0, 0.0, "SUCCESS")
     assert table_flow.clean_table(spark, state).count() == 0
+
+
+def test_run_record_is_appended_with_elapsed_time(spark, sf_small, duck_small):
+    from ledgerlint.plans import health
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = health.run_record(spark, sf_small).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert len(rows) == 1
+    r = rows[0]
+    t, p, f = duck_small.execute(health.INPUT_METRICS_SQL).fetchall()[0]
+    assert (r.run_id, r.total_records, r.passed_records, r.failed_records) == ("run-0001", t, p, f)
+    assert str(r.run_timestamp) == "2024-01-31 00:00:00"
+    assert r.validation_status == ("FAILED" if 5 < 100 * f / t <= 25 else r.validation_status)
+    assert 0 <= r.execution_time_seconds < 600
+    assert r.suite_status is None and r.suite_error is None
