@@ -26,6 +26,7 @@ from ledgerlint import config
 from ledgerlint.functions.rules import transaction_rules
 from ledgerlint.operators import dedup
 from ledgerlint.operators import expectations as ex
+from ledgerlint.plans.concurrent import run_together
 from ledgerlint.plans.expectations import record_results, run_name
 from ledgerlint.plans.landing import LANDING_TYPED_READ_SQL
 from ledgerlint.plans.sql_rules import OK_SQL
@@ -140,12 +141,13 @@ def run_file_flow(
     started = time.time() if started is None else started
     rules = transaction_rules(as_of)
 
-    sinks.write_snapshot(landing.parse_errors(lines), state.malformed)
-
     latest = latest_lines(landing.parse_lines(lines))
     outcome = F.when(rules.valid(), F.lit("clean")).when(rules.invalid(), F.lit("quarantine"))
     judged = latest.select(*LANDING_COLUMNS, outcome.alias("outcome")).filter(F.col("outcome").isNotNull())
-    judged.write.mode("overwrite").partitionBy("outcome").parquet(state.snapshots)
+    run_together(
+        lambda: sinks.write_snapshot(landing.parse_errors(lines), state.malformed),
+        lambda: judged.write.mode("overwrite").partitionBy("outcome").parquet(state.snapshots),
+    )
 
     counts = (
         spark.read.schema(SNAPSHOT_SCHEMA)
@@ -167,14 +169,22 @@ def run_file_flow(
         status, category = "FAILED", "MAJOR_DATA_FAILURE"
     now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
     row = (run_id, now, total, clean_n, failed_n, status, category, round(time.time() - started, 2))
-    sinks.append_csv(spark.createDataFrame([row], FILE_LOG_SCHEMA).coalesce(1), state.log)
     result = FileFlowResult(run_id, total, clean_n, failed_n, pct, status)
 
-    if suite is not None:
+    def run_suite() -> list[str]:
+        if suite is None:
+            return []
         results = ex.evaluate(read_snapshot(spark, state.clean), suite).collect()
         stored = spark.createDataFrame(results, ex.RESULT_ROW_SCHEMA)
         record_results(stored, config.LANDING_SUITE, run_name(run_id, as_of), as_of.date(), state.history)
-        failed = ex.failed_names(results)
+        return ex.failed_names(results)
+
+    # The log row and the suite run are independent: submit them together.
+    _, failed = run_together(
+        lambda: sinks.append_csv(spark.createDataFrame([row], FILE_LOG_SCHEMA).coalesce(1), state.log),
+        run_suite,
+    )
+    if suite is not None:
         result.suite_status = "FAILED" if failed else "SUCCESS"
         if failed:
             raise SuiteFailedError(config.LANDING_SUITE, failed)
