@@ -1,4 +1,4 @@
-"""SQL spellings of the row rules, shared by the reference SQL of the reports.
+"""SQL spellings of the row rules, shared by the SQL statements of the reports' results.
 
 They mirror :func:`ledgerlint.functions.rules.transaction_rules` with the
 default run clock.

@@ -1,4 +1,4 @@
-"""Comparing DataFrames with reference SQL run in DuckDB over the same tables."""
+"""Comparing DataFrames with plain SQL run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
