@@ -18,8 +18,21 @@ BAD_AMOUNT_SQL = f"(amount IS NOT NULL AND amount <> '' AND ({PARSED_AMOUNT_SQL}
 
 
 def landing_typed_read(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landing line under the explicit schema, unparsable fields NULL and flagged malformed."""
-    return landing.parse_lines(read_table(spark, tables_dir, LANDING))
+    """Every landing line under the explicit schema, unparsable fields NULL and flagged malformed.
+
+    The raw text of the malformed lines' fields is kept as a side table
+    (``malformed_lines`` under a fresh work folder), since the typed columns
+    hold NULL where the text did not parse.
+    """
+    lines = read_table(spark, tables_dir, LANDING)
+    keep_malformed_text(lines, f"{new_work_dir(spark, 'typed-read')}/malformed_lines")
+    return landing.parse_lines(lines)
+
+
+def keep_malformed_text(lines: DataFrame, path: str) -> None:
+    """Writes the malformed lines with their raw timestamp and amount text."""
+    typed = landing.parse_lines(lines, keep_text=True)
+    typed.filter("malformed").write.mode("overwrite").parquet(path)
 
 
 LANDING_TYPED_READ_SQL = f"""

@@ -72,3 +72,33 @@ def test_suite_failure_stops_the_job_after_storing_results(spark):
     assert err.value.failed == ["expect_column_values_to_not_be_null(acct_number)"]
     stored = spark.read.parquet(state.history).collect()
     assert sorted((r.column_name, r.success) for r in stored) == [("acct_number", False), ("trans_id", True)]
+
+
+def test_malformed_lines_keep_their_raw_text(spark):
+    from ledgerlint.plans.landing import keep_malformed_text
+
+    # landing lines made up for the test: an impossible date and a thousands separator
+    lines = _lines(
+        spark,
+        [
+            ("landing/20240101/txn_000000.csv", 2, "1", "2024-13-45 25:61:00", "A", "C", "DEBIT", "5.00"),
+            ("landing/20240101/txn_000000.csv", 3, "2", "2024-01-01 10:00:00", "A", "C", "DEBIT", "1,250.00"),
+            ("landing/20240101/txn_000000.csv", 4, "3", "2024-01-01 10:00:00", "A", "C", "DEBIT", "7"),
+            ("landing/20240101/txn_000000.csv", 5, "4", "", "A", "C", "", ""),
+        ],
+    )
+    path = tempfile.mkdtemp(prefix="malformed-") + "/lines"
+    keep_malformed_text(lines, path)
+    got = sorted((r.line_no, r.trans_timestamp_text, r.amount_text) for r in spark.read.parquet(path).collect())
+    assert got == [(2, "2024-13-45 25:61:00", "5.00"), (3, "2024-01-01 10:00:00", "1,250.00")]
+
+
+def test_suite_outcome_names_failed_expectations(spark):
+    from ledgerlint.plans.expectations import record_outcome
+
+    path = tempfile.mkdtemp(prefix="outcomes-") + "/suite_outcomes"
+    assert record_outcome(spark, path, "r1", []) == "SUCCESS"
+    assert record_outcome(spark, path, "r2", ["expect_column_values_to_be_unique(trans_id)"]) == "FAILED"
+    rows = {r.run_id: r for r in spark.read.parquet(path).collect()}
+    assert rows["r1"].suite_error is None
+    assert rows["r2"].suite_error == "expect_column_values_to_be_unique(trans_id)"
