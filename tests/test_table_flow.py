@@ -129,3 +129,21 @@ def test_run_record_is_appended_with_elapsed_time(spark, sf_small, duck_small):
     assert r.validation_status == ("FAILED" if 5 < 100 * f / t <= 25 else r.validation_status)
     assert 0 <= r.execution_time_seconds < 600
     assert r.suite_status is None and r.suite_error is None
+
+
+def test_flags_read_processed_after_a_run(spark):
+    from ledgerlint.operators import merge
+
+    state = _state()
+    rows = [edge_rows.raw_row(1, "A", "2024-01-20 10:00:00", "DEBIT", "1.00")]
+    rows.append(edge_rows.raw_row(2, "B", "2024-01-20 10:00:00", "DEBIT", "2.00", batch_id="B20240126-01", flag=None))
+    rows.append(edge_rows.raw_row(3, "C", "2024-01-20 10:00:00", "DEBIT", "3.00", batch_id="B20240127-01", flag=True))
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    table_flow.run_table_flow(spark, raw, state, "r1", AS_OF)
+    consumed = table_flow.consumed_ids(spark, state)
+    assert consumed == ["B20240125-01"]
+    flags = {r.src_row_id: r.processed_flag for r in merge.flags_after_marking(raw, consumed).collect()}
+    assert flags == {1: True, 2: None, 3: True}
+    # the next run finds nothing pending
+    again = table_flow.run_table_flow(spark, raw, state, "r2", AS_OF)
+    assert again.total_records == 0
