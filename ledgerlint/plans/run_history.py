@@ -176,3 +176,49 @@ SELECT suite, expectation, column_name, CAST(count(*) AS BIGINT) AS runs,
        arg_max(success, run_name) AS last_success
 FROM m GROUP BY suite, expectation, column_name
 """
+
+
+def suite_result_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per expectation: its latest stored run against the run before it, and the change in unexpected rows.
+
+    Runs are ordered by name (names start with the run time); rows stored
+    twice count once.  An expectation with a single run has NULL previous
+    columns; the change is NULL when either count is NULL (the column-maximum
+    check has no count).
+    """
+    history = runlog.distinct_results(read_table(spark, tables_dir, VALIDATION_HISTORY))
+    keys = ["suite", "expectation", "column_name"]
+    w = Window.partitionBy(*keys).orderBy(F.col("run_name").desc())
+    top = history.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") <= 2)
+
+    def pick(col: str, rank: int):
+        return F.max(F.when(F.col("__rank") == rank, F.col(col)))
+
+    per = top.groupBy(*keys).agg(
+        pick("run_name", 1).alias("latest_run"),
+        pick("success", 1).alias("latest_success"),
+        pick("unexpected_count", 1).alias("latest_unexpected"),
+        pick("run_name", 2).alias("previous_run"),
+        pick("success", 2).alias("previous_success"),
+        pick("unexpected_count", 2).alias("previous_unexpected"),
+    )
+    return per.withColumn("unexpected_change", F.col("latest_unexpected") - F.col("previous_unexpected"))
+
+
+SUITE_RESULT_DIFF_SQL = """
+WITH h AS (SELECT DISTINCT suite, expectation, column_name, run_name, success, unexpected_count
+           FROM validation_history),
+top AS (
+  SELECT *, row_number() OVER (PARTITION BY suite, expectation, column_name ORDER BY run_name DESC) AS rk FROM h
+  QUALIFY rk <= 2
+)
+SELECT suite, expectation, column_name,
+       max(run_name) FILTER (WHERE rk = 1) AS latest_run,
+       bool_or(success) FILTER (WHERE rk = 1) AS latest_success,
+       max(unexpected_count) FILTER (WHERE rk = 1) AS latest_unexpected,
+       max(run_name) FILTER (WHERE rk = 2) AS previous_run,
+       bool_or(success) FILTER (WHERE rk = 2) AS previous_success,
+       max(unexpected_count) FILTER (WHERE rk = 2) AS previous_unexpected,
+       max(unexpected_count) FILTER (WHERE rk = 1) - max(unexpected_count) FILTER (WHERE rk = 2) AS unexpected_change
+FROM top GROUP BY suite, expectation, column_name
+"""
