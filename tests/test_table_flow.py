@@ -4,6 +4,8 @@ import datetime as dt
 import tempfile
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlint.functions.rules import transaction_rules
@@ -147,3 +149,58 @@ def test_flags_read_processed_after_a_run(spark):
     # the next run finds nothing pending
     again = table_flow.run_table_flow(spark, raw, state, "r2", AS_OF)
     assert again.total_records == 0
+
+
+_ids = st.sampled_from(["P", "Q", "R", None])
+_times = st.sampled_from(["2024-01-20 10:00:00", "2024-01-21 10:00:00", "2024-02-02 10:00:00", None])
+_types = st.sampled_from(["DEBIT", "CREDIT", "debit", None])
+_amounts = st.sampled_from(["5.00", "-1.00", "0.00", None])
+_batch = st.lists(st.tuples(_ids, _times, _types, _amounts), min_size=0, max_size=8)
+
+
+def _judge(row):
+    tid, ts, typ, amt = row
+    checks = [
+        tid is not None,
+        None if amt is None else float(amt) > 0,
+        None if typ is None else typ in ("DEBIT", "CREDIT"),
+        None if ts is None else ts <= "2024-01-31 00:00:00",
+    ]
+    if any(c is False for c in checks):
+        return "invalid"
+    return "valid" if all(checks) else "undecided"
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(_batch, _batch)
+def test_two_runs_follow_the_sequential_model(spark, first, second):
+    rows, src = [], 0
+    for batch_id, batch in (("B20240125-01", first), ("B20240126-01", second)):
+        for r in batch:
+            src += 1
+            rows.append((src, batch_id, r))
+    state = _state()
+    clean_model, held_ids, held_src = {}, set(), set()
+    for i, batch_id in enumerate(("B20240125-01", "B20240126-01")):
+        seen = [x for x in rows if x[1] <= batch_id]
+        raw = spark.createDataFrame(
+            [edge_rows.raw_row(s, *r, batch_id=b) for s, b, r in seen] or [], RAW_SCHEMA
+        )
+        table_flow.run_table_flow(spark, raw, state, f"r{i}", AS_OF, enforce_gate=False)
+        mine = [x for x in rows if x[1] == batch_id]
+        valid = [x for x in mine if _judge(x[2]) == "valid"]
+        for tid in {x[2][0] for x in valid}:
+            if tid in clean_model:
+                continue
+            cands = sorted(
+                (x for x in valid if x[2][0] == tid), key=lambda x: (x[2][1] is not None, x[2][1] or "", x[0])
+            )
+            clean_model[tid] = cands[-1][0]
+        new = [x for x in mine if _judge(x[2]) == "invalid" and x[0] not in held_src
+               and (x[2][0] is None or x[2][0] not in held_ids)]
+        held_src |= {x[0] for x in new}
+        held_ids |= {x[2][0] for x in new if x[2][0] is not None}
+    got_clean = {r.trans_id: r.amount for r in table_flow.clean_table(spark, state).collect()}
+    want_clean = {tid: next(x for x in rows if x[0] == s)[2][3] for tid, s in clean_model.items()}
+    assert {k: str(v) for k, v in got_clean.items()} == want_clean
+    assert sorted(r.src_row_id for r in table_flow.quarantine_table(spark, state).collect()) == sorted(held_src)
