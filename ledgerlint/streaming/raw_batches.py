@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,16 +32,31 @@ def raw_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
     return reader.parquet(source_dir).select(*RAW_COLUMNS)
 
 
-def clean_merge_batch(rows: DataFrame, clean_now: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Rows a micro-batch adds to the clean table: per new id, the latest valid row of its earliest batch."""
+def clean_merge_batch(
+    rows: DataFrame, clean_now: DataFrame, as_of: dt.datetime, batch_rows: int | None = None
+) -> DataFrame:
+    """Rows a micro-batch adds to the clean table: per new id, the latest valid row of its earliest batch.
+
+    ``batch_rows`` (the micro-batch's row count) lets a large clean table be
+    probed with the micro-batch's ids instead of being shuffled.
+    """
     valid = routing.valid_rows(rows, transaction_rules(as_of))
-    return merge.new_rows(dedup.first_step_latest(valid, "batch_id"), clean_now).select(*TXN_COLUMNS)
+    latest = dedup.first_step_latest(valid, "batch_id")
+    return merge.new_rows(latest, clean_now, source_rows=batch_rows, probe=valid).select(*TXN_COLUMNS)
 
 
-def quarantine_merge_batch(rows: DataFrame, held_now: DataFrame, as_of: dt.datetime) -> DataFrame:
+def quarantine_merge_batch(
+    rows: DataFrame, held_now: DataFrame, as_of: dt.datetime, batch_rows: int | None = None
+) -> DataFrame:
     """Rows a micro-batch appends to the quarantine (insert-only, once per ``src_row_id``)."""
     invalid = routing.invalid_rows(rows, transaction_rules(as_of)).select(*HELD_COLUMNS).distinct()
-    return merge.first_step_new_rows(invalid, held_now, "batch_id").select(*HELD_COLUMNS)
+    return merge.first_step_new_rows(invalid, held_now, "batch_id", source_rows=batch_rows).select(*HELD_COLUMNS)
+
+
+def _counted(batch: DataFrame) -> tuple[DataFrame, int]:
+    """The micro-batch cached for reuse, with its row count."""
+    cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    return cached, cached.count()
 
 
 def clean_table(spark: SparkSession, out_dir: str, base_clean: DataFrame | None) -> DataFrame:
@@ -64,7 +80,11 @@ def start_clean_merge(
         s = batch.sparkSession
         added = read_epochs(s, out_dir, TXN_SCHEMA, before=epoch_id).select(*TXN_COLUMNS)
         clean_now = added if base_clean is None else base_clean.select(*TXN_COLUMNS).unionByName(added)
-        write_epoch(clean_merge_batch(batch, clean_now, as_of), out_dir, epoch_id)
+        rows, n = _counted(batch)
+        try:
+            write_epoch(clean_merge_batch(rows, clean_now, as_of, n), out_dir, epoch_id)
+        finally:
+            rows.unpersist()
 
     writer = raw_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(handle)
     return with_trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
@@ -90,7 +110,11 @@ def start_quarantine_merge(
         s = batch.sparkSession
         added = read_epochs(s, out_dir, HELD_SCHEMA, before=epoch_id).select(*HELD_COLUMNS)
         held_now = added if base_held is None else base_held.select(*HELD_COLUMNS).unionByName(added)
-        write_epoch(quarantine_merge_batch(batch, held_now, as_of), out_dir, epoch_id)
+        rows, n = _counted(batch)
+        try:
+            write_epoch(quarantine_merge_batch(rows, held_now, as_of, n), out_dir, epoch_id)
+        finally:
+            rows.unpersist()
 
     writer = raw_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(handle)
     return with_trigger(writer.option("checkpointLocation", checkpoint), trigger).start()

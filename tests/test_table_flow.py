@@ -151,11 +151,11 @@ def test_flags_read_processed_after_a_run(spark):
     assert again.total_records == 0
 
 
-_ids = st.sampled_from(["P", "Q", "R", None])
+_id_values = st.sampled_from(["P", "Q", "R", None])
 _times = st.sampled_from(["2024-01-20 10:00:00", "2024-01-21 10:00:00", "2024-02-02 10:00:00", None])
 _types = st.sampled_from(["DEBIT", "CREDIT", "debit", None])
 _amounts = st.sampled_from(["5.00", "-1.00", "0.00", None])
-_batch = st.lists(st.tuples(_ids, _times, _types, _amounts), min_size=0, max_size=8)
+_batch = st.lists(st.tuples(_id_values, _times, _types, _amounts), min_size=0, max_size=8)
 
 
 def _judge(row):
