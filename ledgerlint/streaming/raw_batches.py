@@ -24,8 +24,13 @@ from ledgerlint.schema import HELD_COLUMNS, HELD_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from ledgerlint.streaming.common import EPOCH, read_epochs, with_trigger, write_epoch
 
 
-def raw_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The batch-partitioned raw table as a stream of newly landed files."""
+# Files read per micro-batch by default, so a first start over a large backlog
+# proceeds in bounded steps.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def raw_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """The batch-partitioned raw table as a stream of newly landed files (``None``: no limit per micro-batch)."""
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -72,7 +77,7 @@ def start_clean_merge(
     base_clean: DataFrame | None = None,
     as_of: dt.datetime = config.DEFAULT_AS_OF,
     trigger: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Keeps the clean table by insert-only merge of each micro-batch of raw files."""
 
@@ -102,7 +107,7 @@ def start_quarantine_merge(
     base_held: DataFrame | None = None,
     as_of: dt.datetime = config.DEFAULT_AS_OF,
     trigger: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Appends each micro-batch's new invalid rows to the quarantine."""
 
@@ -137,7 +142,7 @@ def start_daily_health(
     checkpoint: str,
     as_of: dt.datetime = config.DEFAULT_AS_OF,
     trigger: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Running per-load-date counts of raw rows, kept in the checkpointed state store.
 
