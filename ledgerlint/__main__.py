@@ -63,7 +63,9 @@ def build_parser() -> argparse.ArgumentParser:
     t.add_argument("--no-gate", action="store_true", help="log the gate but do not stop")
 
     f = sub.add_parser("file-flow", help="landing lines to clean and quarantine snapshots")
-    f.add_argument("--lines", required=True, help="landing lines (Parquet path)")
+    src = f.add_mutually_exclusive_group(required=True)
+    src.add_argument("--lines", help="landing lines (Parquet path)")
+    src.add_argument("--landing-csv", help="landing CSV files, as a glob such as /landing/*/*.csv")
     f.add_argument("--state", required=True)
     f.add_argument("--run-id", required=True)
     f.add_argument("--as-of")
@@ -110,9 +112,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         from ledgerlint.operators import expectations as ex
         from ledgerlint.plans import file_flow
 
+        from ledgerlint.sources import landing
+
         suite = ex.specs_from_frame(read(args.specs), config.LANDING_SUITE) if args.specs else None
+        lines = read(args.lines) if args.lines else landing.read_lines(spark, args.landing_csv)
         res = file_flow.run_file_flow(
-            spark, read(args.lines), file_flow.FileFlowState(args.state), args.run_id, _as_of(args.as_of), suite
+            spark, lines, file_flow.FileFlowState(args.state), args.run_id, _as_of(args.as_of), suite
         )
         print(f"{res.run_id}: {res.total_records} latest lines, {res.failed_records} failed, {res.validation_status}")
     elif args.command == "backfill":

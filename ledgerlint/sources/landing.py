@@ -133,3 +133,37 @@ def read_dated_csv(spark: SparkSession, root: str) -> DataFrame:
     )
     load_date = F.when(F.col("day") != "undated", F.to_date("day", "yyyyMMdd"))
     return df.select(load_date.alias("load_date"), *LANDING_COLUMNS)
+
+
+# Every field of a landing CSV line, as text.
+TEXT_FIELDS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LANDING_COLUMNS])
+
+
+def file_name_of(path_col: str, components: int) -> F.Column:
+    """The last ``components`` parts of a file path, such as ``landing/YYYYMMDD/txn_000001.csv``."""
+    parts = F.split(F.col(path_col), "/")
+    return F.array_join(F.slice(parts, -components, components), "/")
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """Data lines of whole files: line numbers from 1 (the header), header and blank lines dropped."""
+    exploded = files.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
+    lines = exploded.select(
+        "file_name",
+        (F.col("pos") + 1).cast("bigint").alias("line_no"),
+        F.regexp_replace("line", "\r$", "").alias("line"),
+    ).filter((F.col("line_no") > 1) & (F.col("line") != ""))
+    fields = F.from_csv(F.col("line"), TEXT_FIELDS_SCHEMA.simpleString(), {"ignoreLeadingWhiteSpace": "false"})
+    return lines.select("file_name", "line_no", fields.alias("f")).select("file_name", "line_no", "f.*")
+
+
+def read_lines(spark: SparkSession, landing_glob: str, name_components: int = 3) -> DataFrame:
+    """Landing CSV files as landing lines: file name, line number and the six fields as text.
+
+    Each file is read whole so that lines keep their numbers (one landing file
+    per task); the header line is dropped.  The result feeds the file flow the
+    same way a stored table of landing lines does.
+    """
+    files = spark.read.text(landing_glob, wholetext=True)
+    named = files.select(file_name_of("_metadata.file_path", name_components).alias("file_name"), "value")
+    return file_lines(named)

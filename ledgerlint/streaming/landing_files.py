@@ -30,11 +30,9 @@ from ledgerlint.functions.rules import transaction_rules
 from ledgerlint.operators import dedup
 from ledgerlint.schema import LANDING_COLUMNS, LANDING_TYPED_SCHEMA
 from ledgerlint.sources import landing
+from ledgerlint.sources.landing import file_lines, file_name_of
 from ledgerlint.streaming.common import read_epochs, with_trigger, write_epoch
 
-# Every field of a landing CSV line, as text.
-TEXT_FIELDS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LANDING_COLUMNS])
-
 OUTPUT_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), *LANDING_TYPED_SCHEMA.fields, T.StructField("outcome", T.StringType())]
 )
@@ -52,12 +50,6 @@ FILE_LOG_SCHEMA = T.StructType(
 )
 
 
-def file_name_of(path_col: str, components: int) -> F.Column:
-    """The last ``components`` parts of a file path, such as ``landing/YYYYMMDD/txn_000001.csv``."""
-    parts = F.split(F.col(path_col), "/")
-    return F.array_join(F.slice(parts, -components, components), "/")
-
-
 def landing_file_stream(
     spark: SparkSession,
     landing_glob: str,
@@ -75,18 +67,6 @@ def landing_file_stream(
     return files.select(file_name_of("path", name_components).alias("file_name"), "value")
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Data lines of whole files: line numbers from 1 (the header), header and blank lines dropped."""
-    exploded = files.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
-    lines = exploded.select(
-        "file_name",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"),
-    ).filter((F.col("line_no") > 1) & (F.col("line") != ""))
-    fields = F.from_csv(F.col("line"), TEXT_FIELDS_SCHEMA.simpleString(), {"ignoreLeadingWhiteSpace": "false"})
-    return lines.select("file_name", "line_no", fields.alias("f")).select("file_name", "line_no", "f.*")
-
-
 def judge_files(lines: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per file and id the latest line (greatest time with NULLs last, then line number), with its outcome."""
     rules = transaction_rules(as_of)
