@@ -6,6 +6,8 @@ Subcommands:
 * ``file-flow``: landing lines to clean and quarantine snapshots.
 * ``backfill``: replay the table flow day by day; resumes after a stop.
 * ``report NAME``: run one report over a tables folder and write it as Parquet.
+* ``append``: append landed raw rows to the batch-partitioned raw table, idempotently.
+* ``generate``: append a generated batch of well-formed transactions (for test environments).
 
 State folders are given explicitly; a rerun with the same ``--state`` and
 ``--run-id`` rewrites that run's output instead of adding to it.
@@ -79,6 +81,18 @@ def build_parser() -> argparse.ArgumentParser:
     b.add_argument("--held")
     b.add_argument("--batch-partitioned", action="store_true", help="raw is stored partitioned by batch_id")
 
+    a = sub.add_parser("append", help="append landed raw rows to the raw table, partitioned by batch")
+    a.add_argument("--source", required=True, help="landed raw rows (Parquet path)")
+    a.add_argument("--raw", required=True, help="raw table root, partitioned by batch_id")
+
+    g = sub.add_parser("generate", help="append a generated batch to the raw table")
+    g.add_argument("--raw", required=True)
+    g.add_argument("--batch-id", required=True)
+    g.add_argument("--rows", type=int, default=100)
+    g.add_argument("--seed", type=int, default=0)
+    g.add_argument("--first-row", type=int, default=0, help="first landing row id")
+    g.add_argument("--as-of")
+
     r = sub.add_parser("report", help="run one report and write it as Parquet")
     r.add_argument("name")
     r.add_argument("--tables", required=True, help="folder with one Parquet table per name")
@@ -133,6 +147,16 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             stage=not args.batch_partitioned,
         )
         print(f"replayed {len(results)} days")
+    elif args.command in ("append", "generate"):
+        from ledgerlint.sources import sinks
+        from ledgerlint.sources.generate import generate_raw_batch
+
+        if args.command == "append":
+            rows = read(args.source)
+        else:
+            rows = generate_raw_batch(spark, args.rows, args.batch_id, args.seed, _as_of(args.as_of), args.first_row)
+        touched = sinks.append_raw_batches(spark, rows, args.raw)
+        print(f"appended to {touched} batch(es) of {args.raw}")
     else:
         reports = _reports()
         if args.name not in reports:

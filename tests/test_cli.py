@@ -64,3 +64,20 @@ def test_file_flow_from_landing_csv_files(spark):
 
     clean = file_flow.read_snapshot(spark, file_flow.FileFlowState(state).clean).collect()
     assert [(r.trans_id, str(r.amount)) for r in clean] == [("1001", "4.00")]
+
+
+def test_generate_append_then_table_flow(spark, capsys):
+    from ledgerlint.plans import table_flow
+    from ledgerlint.sources import sinks
+
+    root = tempfile.mkdtemp(prefix="cli-gen-")
+    raw, state = f"{root}/raw", f"{root}/state"
+    gen = ["generate", "--raw", raw, "--batch-id", "B20240130-01", "--rows", "500", "--seed", "4"]
+    assert main(gen, spark) == 0
+    assert main(gen, spark) == 0  # a retried append stores nothing new
+    assert sinks.read_raw_batches(spark, raw).count() == 500
+    assert main(["table-flow", "--raw", raw, "--state", state, "--run-id", "r1", "--no-gate"], spark) == 0
+    res = table_flow.run_log(spark, table_flow.TableFlowState(state)).first()
+    assert res.total_records == 500 and res.passed_records + res.failed_records == 500
+    # amounts from -500 to 10000: about 4.8% are not positive
+    assert 0 < res.failed_records < 60
