@@ -64,3 +64,29 @@ def test_daily_health_is_one_aggregation_with_partial_step(spark, sf_small):
     tree = plan_text(health.daily_load_health(spark, sf_small)).split("\n\n")[0]
     assert tree.count("HashAggregate") == 2
     assert tree.count("Exchange") == 1
+
+
+def test_file_flow_latest_line_is_limited_before_the_shuffle(spark, sf_small):
+    from ledgerlint.plans.file_flow import latest_lines
+    from ledgerlint.sources import landing
+    from ledgerlint.sources.tables import LANDING, read_table
+
+    text = plan_text(latest_lines(landing.parse_lines(read_table(spark, sf_small, LANDING))))
+    assert "WindowGroupLimit" in text and "Partial" in text
+    for marker in ("BatchEvalPython", "ArrowEvalPython"):
+        assert marker not in text
+
+
+def test_merge_candidates_have_no_python_and_one_window(spark, sf_small):
+    from ledgerlint import config
+    from ledgerlint.operators import routing
+    from ledgerlint.plans.merges import clean_additions, quarantine_additions
+    from ledgerlint.sources.tables import HELD, RAW, SETTLED, read_table
+
+    pending = routing.pending(read_table(spark, sf_small, RAW))
+    clean = plan_text(clean_additions(pending, read_table(spark, sf_small, SETTLED), config.DEFAULT_AS_OF))
+    held = plan_text(quarantine_additions(pending, read_table(spark, sf_small, HELD), config.DEFAULT_AS_OF))
+    tree = clean.split("\n\n")[0]
+    assert tree.count("Window (") == 1
+    for text in (clean, held):
+        assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
