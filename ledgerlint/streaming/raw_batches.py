@@ -65,6 +65,7 @@ def _counted(batch: DataFrame) -> tuple[DataFrame, int]:
 
 
 def clean_table(spark: SparkSession, out_dir: str, base_clean: DataFrame | None) -> DataFrame:
+    """The clean table the stream keeps: the base table plus every row its micro-batches added."""
     added = read_epochs(spark, out_dir, TXN_SCHEMA).select(*TXN_COLUMNS)
     return added if base_clean is None else base_clean.select(*TXN_COLUMNS).unionByName(added)
 
@@ -96,6 +97,7 @@ def start_clean_merge(
 
 
 def appended_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows the quarantine stream appended so far (the base quarantine is not included)."""
     return read_epochs(spark, out_dir, HELD_SCHEMA).select(*HELD_COLUMNS)
 
 
