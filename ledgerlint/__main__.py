@@ -51,6 +51,7 @@ def _reports() -> dict:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The argument parser of the command line."""
     p = argparse.ArgumentParser(prog="ledgerlint", description="Transaction cleaning and quality jobs on Spark.")
     sub = p.add_subparsers(dest="command", required=True)
 
@@ -101,6 +102,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Runs one subcommand; returns the exit status.  ``spark`` defaults to the active session."""
     args = build_parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"ledgerlint-{args.command}").getOrCreate()
     read = spark.read.parquet

@@ -45,6 +45,7 @@ def file_status(failed: str | Column, pct: str | Column) -> Column:
 
 
 def file_error_category(failed: str | Column, pct: str | Column) -> Column:
+    """NONE with no failures, MINOR_DATA_ISSUES below 5%, else MAJOR_DATA_FAILURE."""
     f, p = _c(failed), _c(pct)
     return (
         F.when(f == 0, F.lit("NONE"))

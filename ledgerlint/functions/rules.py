@@ -56,6 +56,8 @@ def not_after(col: str | Column, as_of: dt.datetime | str) -> Column:
 
 @dataclass(frozen=True)
 class Rule:
+    """A named row rule."""
+
     name: str
     check: Column
 

@@ -48,6 +48,7 @@ def attach_outcomes(log: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def with_failure_pct(log: DataFrame) -> DataFrame:
+    """Adds each log row's failure percentage (0 when nothing was examined)."""
     return log.withColumn("failure_pct", health.failure_pct("failed_records", "total_records"))
 
 

@@ -65,6 +65,8 @@ class SuiteFailedError(RuntimeError):
 
 @dataclass(frozen=True)
 class FileFlowState:
+    """Folders of the file flow's snapshots, log and validation history under one root."""
+
     root: str
 
     def path(self, name: str) -> str:
@@ -106,10 +108,12 @@ def latest_lines(parsed: DataFrame) -> DataFrame:
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """A clean or quarantine snapshot, typed as landing columns."""
     return spark.read.schema(LANDING_TYPED_SCHEMA).parquet(path)
 
 
 def read_log(spark: SparkSession, state: FileFlowState) -> DataFrame:
+    """The file flow's headerless CSV log, read with its schema."""
     return (
         spark.read.schema(FILE_LOG_SCHEMA)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
@@ -119,6 +123,8 @@ def read_log(spark: SparkSession, state: FileFlowState) -> DataFrame:
 
 @dataclass
 class FileFlowResult:
+    """Counts and grades of one file-flow run."""
+
     run_id: str
     total_records: int
     clean_records: int

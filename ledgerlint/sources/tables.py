@@ -16,6 +16,7 @@ SPECS = "expectation_specs"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where a named table is stored in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -25,6 +26,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table or folder."""
     return spark.read.parquet(path)
 
 

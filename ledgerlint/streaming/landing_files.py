@@ -78,6 +78,7 @@ def judge_files(lines: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def file_health(judged: DataFrame) -> DataFrame:
+    """One log row per file: clean and quarantined latest lines, graded on the file-flow scale."""
     counts = judged.groupBy("file_name").agg(
         F.count_if(F.col("outcome") == "clean").alias("clean_records"),
         F.count_if(F.col("outcome") == "quarantine").alias("failed_records"),
@@ -130,4 +131,5 @@ def ingested(spark: SparkSession, out_dir: str, outcome: str = "clean") -> DataF
 
 
 def file_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per-file log rows written so far."""
     return read_epochs(spark, f"{out_dir}/file_log", FILE_LOG_SCHEMA).drop("epoch")
