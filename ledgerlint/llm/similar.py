@@ -32,7 +32,7 @@ SIMILARITY = 0.8
 TARGET_RECALL = 0.999
 SMALL_BUCKET = 256
 BLOCK = 1024
-STEP_TOKENS = 1 << 20
+STEP_TOKENS = 1 << 18
 
 PATHS = "set_id long, size int, nodes array<struct<path: long, deeper: array<long>>>"
 

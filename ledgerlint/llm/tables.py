@@ -9,8 +9,20 @@ from ledgerlint.session import new_work_dir
 from ledgerlint.sources.tables import read_table
 
 
+# Texts can be long: so many rows at most go to a Python process at once.
+BATCH_ROWS = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Makes the session pass texts to Python in batches that fit beside the executor's own memory."""
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corpus: doc_id, text, lang, source and n_chars of each document."""
+    small_batches(spark)
     return read_table(spark, tables_dir, "documents")
 
 
@@ -20,6 +32,7 @@ def written(frame: DataFrame, label: str) -> DataFrame:
     Cuts the lineage: a lost executor costs a read, not the steps before.
     """
     spark = frame.sparkSession
+    small_batches(spark)
     path = f"{new_work_dir(spark, label)}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
