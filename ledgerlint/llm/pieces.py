@@ -21,7 +21,7 @@ WORD_PIECE = rf"[^{WHITE_SPACE}.,]+{MORE}|[.,][^{WHITE_SPACE}.,]*{MORE}"
 WORD_PIECES = re.compile(WORD_PIECE)
 SPACED_PIECES = re.compile(rf"[{WHITE_SPACE}]*(?:{WORD_PIECE})|[{WHITE_SPACE}]+")
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 STEP_CHARS = 1 << 21
 
 

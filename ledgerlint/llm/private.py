@@ -311,20 +311,19 @@ def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def mask_private(found: DataFrame, text_col: str = "text") -> DataFrame:
-    """Replaces every span of ``spans`` in the text by its kind in angle brackets."""
-
-    def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for text, own in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
-            parts, at = [], 0
-            for span in sorted(own or [], key=lambda s: (s["start"], -s["end"])):
-                if span["start"] >= at:
-                    parts += [text[at : span["start"]], f"<{span['kind']}>"]
-                at = max(at, span["end"])
-            out.append(text if not parts else "".join(parts) + text[at:])
-        return pa.array(out, pa.string())
-
-    return found.withColumn(text_col, arrow_udf(mask, "string")(text_col, "spans"))
+    """Replaces every span of ``spans`` in the text by its kind in angle brackets.
+
+    Of overlapping spans the first is named and the others go with it.
+    """
+    text = f"`{text_col}`"
+    masked = f"""aggregate(
+        array_sort(transform(spans, s -> struct(s.start AS start, -s.end AS back, s.kind AS kind))),
+        struct('' AS done, 0 AS at),
+        (kept, s) -> if(s.start >= kept.at,
+            struct(concat(kept.done, substring({text}, kept.at + 1, s.start - kept.at), '<', s.kind, '>') AS done, -s.back AS at),
+            struct(kept.done AS done, greatest(kept.at, -s.back) AS at)),
+        kept -> concat(kept.done, substring({text}, kept.at + 1)))"""
+    return found.withColumn(text_col, F.expr(f"if(size(spans) > 0, {masked}, {text})"))
 
 
 def span_list(spans: str) -> Column:
