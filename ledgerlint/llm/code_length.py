@@ -30,6 +30,8 @@ CONTEXT_BYTES = 5
 # Nodes of the trie.  Beyond that its rarest ones go, and their bytes are coded from shorter contexts.
 TRIE_NODES = 1 << 21
 COMMON_WORDS = 1 << 17
+# Larger steps than elsewhere: equal words and contexts within a step are handled once.
+STEP_BYTES = 1 << 21
 
 # A document ends with this token; no word holds white space.
 END = b"\n"
@@ -43,7 +45,7 @@ def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct lower-cased words of each batch with their number in training texts."""
     for batch in batches:
         parts = []
-        for row, data, offsets in text_slices(batch["text"]):
+        for row, data, offsets in text_slices(batch["text"], STEP_BYTES):
             words = Words(LOWER[data], offsets)
             learn = batch["learn"].slice(row, len(words.counts)).to_numpy(zero_copy_only=False)
             hashes, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
@@ -95,7 +97,7 @@ def summed(context: int, grams: np.ndarray, weight: np.ndarray | None = None) ->
 def count_grams(batches: Iterable[pa.RecordBatch], context: int) -> Iterator[pa.RecordBatch]:
     """Every byte of the texts with the longest context that it has."""
     for batch in batches:
-        for _, raw, offsets in text_slices(batch["text"]):
+        for _, raw, offsets in text_slices(batch["text"], STEP_BYTES):
             data, _, depth = coded_bytes(Words(LOWER[raw], offsets))
             for order in range(1, context):
                 yield summed(order, grams_at(data, np.flatnonzero(depth == order) + 1, order))
@@ -214,7 +216,7 @@ def summarise(texts: pa.Array, trie: Trie, common: tuple[np.ndarray, ...]) -> pa
     """Per text: its words and score, sums over common words, and the hashes of the others."""
     known, count, base = common
     parts = []
-    for _, data, offsets in text_slices(texts):
+    for _, data, offsets in text_slices(texts, STEP_BYTES):
         words = Words(LOWER[data], offsets)
         at, hit = Trie.find(known, words.hashes)
         text, size = words.text_of_word(), len(words.counts)
