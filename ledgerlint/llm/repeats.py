@@ -191,12 +191,12 @@ def remove_repeats(
     """
     cut = arrow_udf(cut_words, CUT)
     spans = repeated_spans(docs, id_col, text_col, window, seed)
-    keys = row_keys(id_col, text_col)
-    joined = docs.withColumns({"_key": keys[0], "_check": keys[1]}).join(spans, ["_key", "_check"], "left")
-    done = joined.withColumn("_cut", cut(F.col(text_col), F.col("_spans")))
-    columns = [F.col(c) for c in docs.columns if c not in (text_col, "n_words", "n_removed")]
-    text = F.when(F.col(text_col).isNotNull(), F.col("_cut.text")).alias(text_col)
-    return done.select(*columns, text, "_cut.n_words", "_cut.n_removed")
+    # The row stays in one column meanwhile, so that its names cannot clash with others.
+    rows = docs.select(F.struct("*").alias("_row"), *row_keys(id_col, text_col)).join(spans, ["_key", "_check"], "left")
+    old = F.col("_row").getField(text_col)
+    done = rows.select("_row", cut(old, F.col("_spans")).alias("_cut"))
+    kept = [F.col("_row").getField(c).alias(c) for c in docs.columns if c not in (text_col, "n_words", "n_removed")]
+    return done.select(*kept, F.when(old.isNotNull(), F.col("_cut.text")).alias(text_col), "_cut.n_words", "_cut.n_removed")
 
 
 def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -271,12 +271,11 @@ def similar_texts(
         )
     )
     of_row = found.select("_key", "_check", "set_id").distinct().join(of_set, "set_id").drop("set_id")
-    kept = docs.drop("class_id", "n_links")
-    keys = row_keys(id_col, text_col)
-    joined = kept.withColumns({"_key": keys[0], "_check": keys[1]}).join(of_row, ["_key", "_check"], "left")
-    return joined.select(
-        *[F.col(c) for c in kept.columns],
-        F.coalesce("class_id", F.col(id_col)).alias("class_id"),
+    # The row stays in one column meanwhile, so that its names cannot clash with others.
+    rows = docs.select(F.struct("*").alias("_row"), *row_keys(id_col, text_col)).join(of_row, ["_key", "_check"], "left")
+    return rows.select(
+        *[F.col("_row").getField(c).alias(c) for c in docs.columns if c not in ("class_id", "n_links")],
+        F.coalesce("class_id", F.col("_row").getField(id_col)).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
