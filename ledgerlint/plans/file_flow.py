@@ -108,8 +108,10 @@ def latest_lines(parsed: DataFrame) -> DataFrame:
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """A clean or quarantine snapshot, typed as landing columns."""
-    return spark.read.schema(LANDING_TYPED_SCHEMA).parquet(path)
+    """A clean or quarantine snapshot, typed as landing columns; empty when a run had no such line."""
+    folder, outcome = path.rsplit("/outcome=", 1)
+    rows = spark.read.schema(SNAPSHOT_SCHEMA).parquet(folder)
+    return rows.where(F.col("outcome") == outcome).select(*LANDING_COLUMNS)
 
 
 def read_log(spark: SparkSession, state: FileFlowState) -> DataFrame:

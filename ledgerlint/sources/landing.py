@@ -8,7 +8,7 @@ so bad input stays visible instead of failing the read or forcing string types.
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,17 +23,23 @@ TEXT_FIELDS = ("trans_id", "acct_number", "customer_id", "trans_type")
 # Timestamps are written with all six fraction digits so a read-back keeps microseconds.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-# Text is kept exactly: no trimming on write or read.
-CSV_TEXT_OPTIONS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Text is kept exactly: nothing is trimmed, and a quote within a field is doubled.
+CSV_TEXT_OPTIONS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 
+# On reading, fields may hold line breaks, and only a field without quotes is NULL: "" is empty text.
+CSV_READ_OPTIONS = {**CSV_TEXT_OPTIONS, "multiLine": True, "nullValue": "\x01"}
 
-def parse_lines(lines: DataFrame, keep_text: bool = False) -> DataFrame:
+# Every field of a landing CSV line, as text.
+TEXT_FIELDS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LANDING_COLUMNS])
+
+
+def parse_lines(lines: DataFrame, keep_text: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Typed landing lines plus ``malformed``.
 
     Text fields are kept as written (an empty field is NULL, nothing trimmed);
     timestamps and amounts must match their strict layouts.  With
     ``keep_text`` the raw timestamp and amount texts stay as
-    ``trans_timestamp_text`` and ``amount_text``.
+    ``trans_timestamp_text`` and ``amount_text``; columns in ``keep`` stay too.
     """
     ts_text = F.col("trans_timestamp")
     amount_text = F.col("amount")
@@ -53,7 +59,7 @@ def parse_lines(lines: DataFrame, keep_text: bool = False) -> DataFrame:
     ]
     if keep_text:
         cols += [ts_text.alias("trans_timestamp_text"), amount_text.alias("amount_text")]
-    return lines.select(*cols)
+    return lines.select(*cols, *keep)
 
 
 def parse_errors(lines: DataFrame) -> DataFrame:
@@ -70,47 +76,34 @@ def parse_errors(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema=LANDING_TYPED_SCHEMA, infer: bool = False) -> DataFrame:
-    """Landing CSV files with a header.
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Landing CSV files with a header, typed by the same strict layouts as stored landing lines.
 
-    With an explicit schema (the default) a field that does not fit its type
-    becomes NULL and the line's text is kept in ``_corrupt_record``; inference
-    is available but costs an extra pass and guesses string types on bad data.
+    A field that does not fit its type becomes NULL, and the line's fields are
+    kept in ``_corrupt_record``.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("recursiveFileLookup", True)
-        .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
-        .option("mode", "PERMISSIVE")
-        .options(**CSV_TEXT_OPTIONS)
-    )
-    if infer:
-        return reader.option("inferSchema", True).csv(path)
-    with_corrupt = schema
-    if "_corrupt_record" not in schema.fieldNames():
-        with_corrupt = T.StructType([*schema.fields, T.StructField("_corrupt_record", T.StringType())])
-    return reader.schema(with_corrupt).option("columnNameOfCorruptRecord", "_corrupt_record").csv(path)
-
-
-def date_folder(root: str, day: dt.date | None) -> str:
-    """The landing folder of one load date; rows without a date share one folder."""
-    name = "undated" if day is None else day.strftime("%Y%m%d")
-    return f"{root.rstrip('/')}/{name}"
+    reader = spark.read.option("header", True).option("recursiveFileLookup", True).options(**CSV_READ_OPTIONS)
+    rows = reader.schema(TEXT_FIELDS_SCHEMA).csv(path)
+    rows = rows.select(F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("long").alias("line_no"), "*")
+    rows = rows.withColumn("_line", F.to_csv(F.struct(*LANDING_COLUMNS)))
+    typed = parse_lines(rows, keep=["_line"])
+    return typed.select(*LANDING_COLUMNS, F.when(F.col("malformed"), F.col("_line")).alias("_corrupt_record"))
 
 
 def write_dated_csv(df: DataFrame, root: str, date_col: str = "load_date") -> None:
     """Writes the six landing columns as CSV with a header, one folder per date.
 
     Writing a date again replaces that date's files and leaves other dates
-    alone (dynamic partition overwrite).  Timestamps keep microseconds.  Rows
-    are not shuffled by date first, so a date with a large share of the rows
-    is still written by many tasks.
+    alone (dynamic partition overwrite).  Timestamps keep microseconds.
+    Rebalancing gathers each date in few files and splits a large one over
+    several tasks.
     """
     out = df.select(
         F.coalesce(F.date_format(date_col, "yyyyMMdd"), F.lit("undated")).alias("day"), *LANDING_COLUMNS
     )
     (
-        out.write.mode("overwrite")
+        out.hint("rebalance", "day")
+        .write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
@@ -127,7 +120,7 @@ def read_dated_csv(spark: SparkSession, root: str) -> DataFrame:
     df = (
         spark.read.option("header", True)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
-        .options(**CSV_TEXT_OPTIONS)
+        .options(**CSV_READ_OPTIONS)
         .schema(schema)
         .csv(root)
     )
@@ -135,10 +128,6 @@ def read_dated_csv(spark: SparkSession, root: str) -> DataFrame:
     return df.select(load_date.alias("load_date"), *LANDING_COLUMNS)
 
 
-# Every field of a landing CSV line, as text.
-TEXT_FIELDS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LANDING_COLUMNS])
-
-
 def file_name_of(path_col: str, components: int) -> F.Column:
     """The last ``components`` parts of a file path, such as ``landing/YYYYMMDD/txn_000001.csv``."""
     parts = F.split(F.col(path_col), "/")
@@ -153,7 +142,7 @@ def file_lines(files: DataFrame) -> DataFrame:
         (F.col("pos") + 1).cast("bigint").alias("line_no"),
         F.regexp_replace("line", "\r$", "").alias("line"),
     ).filter((F.col("line_no") > 1) & (F.col("line") != ""))
-    fields = F.from_csv(F.col("line"), TEXT_FIELDS_SCHEMA.simpleString(), {"ignoreLeadingWhiteSpace": "false"})
+    fields = F.from_csv(F.col("line"), TEXT_FIELDS_SCHEMA.simpleString(), {"ignoreLeadingWhiteSpace": "false", "escape": '"'})
     return lines.select("file_name", "line_no", fields.alias("f")).select("file_name", "line_no", "f.*")
 
 

@@ -1,17 +1,17 @@
-"""Streams over raw batch files: clean merge, quarantine merge and per-date health.
+"""Streams over raw rows: clean merge, quarantine merge and per-date health.
 
-The raw table is read as a file stream of its batch folders (``batch_id=...``).
-Within a micro-batch that holds several batches, the result equals processing
-those batches one at a time in ascending ``batch_id`` order: for each id the
-earliest batch decides.  Batches are expected to arrive in ``batch_id`` order
-across micro-batches, as appended batches do.
+The merge streams store each micro-batch's candidate rows with their
+``batch_id``.  Which of them count is decided on reading: for each id the
+earliest batch that has a row for it.  So the result does not depend on how
+files are grouped into micro-batches or in which order they arrive, and a batch
+may be spread over several files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlint import config
 from ledgerlint.functions.rules import transaction_rules
 from ledgerlint.operators import dedup, merge, metrics, routing
-from ledgerlint.schema import HELD_COLUMNS, HELD_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, TXN_COLUMNS, TXN_SCHEMA
+from ledgerlint.schema import HELD_COLUMNS, HELD_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, TXN_COLUMNS
 from ledgerlint.streaming.common import EPOCH, read_epochs, with_trigger, write_epoch
 
 
@@ -30,44 +30,22 @@ MAX_FILES_PER_TRIGGER = 1000
 
 
 def raw_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """The batch-partitioned raw table as a stream of newly landed files (``None``: no limit per micro-batch)."""
+    """The raw table as a stream of newly landed files (``None``: no limit per micro-batch)."""
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir).select(*RAW_COLUMNS)
 
 
-def clean_merge_batch(
-    rows: DataFrame, clean_now: DataFrame, as_of: dt.datetime, batch_rows: int | None = None
-) -> DataFrame:
-    """Rows a micro-batch adds to the clean table: per new id, the latest valid row of its earliest batch.
-
-    ``batch_rows`` (the micro-batch's row count) lets a large clean table be
-    probed with the micro-batch's ids instead of being shuffled.
-    """
-    valid = routing.valid_rows(rows, transaction_rules(as_of))
-    latest = dedup.first_step_latest(valid, "batch_id")
-    return merge.new_rows(latest, clean_now, source_rows=batch_rows, probe=valid).select(*TXN_COLUMNS)
-
-
-def quarantine_merge_batch(
-    rows: DataFrame, held_now: DataFrame, as_of: dt.datetime, batch_rows: int | None = None
-) -> DataFrame:
-    """Rows a micro-batch appends to the quarantine (insert-only, once per ``src_row_id``)."""
-    invalid = routing.invalid_rows(rows, transaction_rules(as_of)).select(*HELD_COLUMNS).distinct()
-    return merge.first_step_new_rows(invalid, held_now, "batch_id", source_rows=batch_rows).select(*HELD_COLUMNS)
-
+def start_candidates(
+    rows: DataFrame, pick: Callable[[DataFrame], DataFrame], out_dir: str, checkpoint: str, trigger: str | None
+) -> StreamingQuery:
+    """Stores what ``pick`` chooses from each micro-batch."""
 
-def _counted(batch: DataFrame) -> tuple[DataFrame, int]:
-    """The micro-batch cached for reuse, with its row count."""
-    cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    return cached, cached.count()
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        write_epoch(pick(batch).select(*HELD_COLUMNS), out_dir, epoch_id)
 
-
-def clean_table(spark: SparkSession, out_dir: str, base_clean: DataFrame | None) -> DataFrame:
-    """The clean table the stream keeps: the base table plus every row its micro-batches added."""
-    added = read_epochs(spark, out_dir, TXN_SCHEMA).select(*TXN_COLUMNS)
-    return added if base_clean is None else base_clean.select(*TXN_COLUMNS).unionByName(added)
+    return with_trigger(rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint), trigger).start()
 
 
 def start_clean_merge(
@@ -75,30 +53,24 @@ def start_clean_merge(
     source_dir: str,
     out_dir: str,
     checkpoint: str,
-    base_clean: DataFrame | None = None,
     as_of: dt.datetime = config.DEFAULT_AS_OF,
     trigger: str | None = None,
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
-    """Keeps the clean table by insert-only merge of each micro-batch of raw files."""
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        s = batch.sparkSession
-        added = read_epochs(s, out_dir, TXN_SCHEMA, before=epoch_id).select(*TXN_COLUMNS)
-        clean_now = added if base_clean is None else base_clean.select(*TXN_COLUMNS).unionByName(added)
-        rows, n = _counted(batch)
-        try:
-            write_epoch(clean_merge_batch(rows, clean_now, as_of, n), out_dir, epoch_id)
-        finally:
-            rows.unpersist()
-
-    writer = raw_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(handle)
-    return with_trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
+    """Stores the latest valid row of each id and batch, for :func:`clean_table` to read."""
+    rules = transaction_rules(as_of)
+    rows = raw_stream(spark, source_dir, max_files_per_trigger)
+    return start_candidates(
+        rows, lambda batch: dedup.latest_valid(batch, rules, ["batch_id", "trans_id"]), out_dir, checkpoint, trigger
+    )
 
 
-def appended_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows the quarantine stream appended so far (the base quarantine is not included)."""
-    return read_epochs(spark, out_dir, HELD_SCHEMA).select(*HELD_COLUMNS)
+def clean_table(spark: SparkSession, out_dir: str, base_clean: DataFrame | None) -> DataFrame:
+    """The base table plus, per id new to it, the latest valid row of the first batch that has one."""
+    added = dedup.first_step_latest(read_epochs(spark, out_dir, HELD_SCHEMA), "batch_id")
+    if base_clean is None:
+        return added.select(*TXN_COLUMNS)
+    return base_clean.select(*TXN_COLUMNS).unionByName(merge.new_rows(added, base_clean).select(*TXN_COLUMNS))
 
 
 def start_quarantine_merge(
@@ -106,25 +78,21 @@ def start_quarantine_merge(
     source_dir: str,
     out_dir: str,
     checkpoint: str,
-    base_held: DataFrame | None = None,
     as_of: dt.datetime = config.DEFAULT_AS_OF,
     trigger: str | None = None,
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
-    """Appends each micro-batch's new invalid rows to the quarantine."""
+    """Stores each batch's invalid rows, for :func:`appended_quarantine` to read."""
+    rules = transaction_rules(as_of)
+    rows = raw_stream(spark, source_dir, max_files_per_trigger)
+    return start_candidates(rows, lambda batch: routing.invalid_rows(batch, rules), out_dir, checkpoint, trigger)
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        s = batch.sparkSession
-        added = read_epochs(s, out_dir, HELD_SCHEMA, before=epoch_id).select(*HELD_COLUMNS)
-        held_now = added if base_held is None else base_held.select(*HELD_COLUMNS).unionByName(added)
-        rows, n = _counted(batch)
-        try:
-            write_epoch(quarantine_merge_batch(rows, held_now, as_of, n), out_dir, epoch_id)
-        finally:
-            rows.unpersist()
-
-    writer = raw_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(handle)
-    return with_trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
+
+def appended_quarantine(spark: SparkSession, out_dir: str, base_held: DataFrame | None = None) -> DataFrame:
+    """Rows that insert-only merges, batch by batch, append to the quarantine ``base_held``."""
+    held = spark.createDataFrame([], HELD_SCHEMA) if base_held is None else base_held
+    candidates = read_epochs(spark, out_dir, HELD_SCHEMA).select(*HELD_COLUMNS).distinct()
+    return merge.first_step_new_rows(candidates, held, "batch_id").select(*HELD_COLUMNS)
 
 
 HEALTH_COUNT_SCHEMA = T.StructType(

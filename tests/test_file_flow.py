@@ -102,3 +102,14 @@ def test_suite_outcome_names_failed_expectations(spark):
     rows = {r.run_id: r for r in spark.read.parquet(path).collect()}
     assert rows["r1"].suite_error is None
     assert rows["r2"].suite_error == "expect_column_values_to_be_unique(trans_id)"
+
+
+def test_runs_without_valid_or_without_invalid_lines(spark):
+    # Made-up lines, one valid and one not.
+    good = ("landing/20240101/txn_000000.csv", 2, "1", "2024-01-01 10:00:00", "ACCT1", "CUST1", "DEBIT", "10.00")
+    poor = ("landing/20240101/txn_000000.csv", 3, "2", "2024-01-01 10:00:00", "ACCT1", "CUST1", "DEBIT", "-1.00")
+    for rows, counts in (([good], (1, 0)), ([poor], (0, 1)), ([], (0, 0))):
+        state = file_flow.FileFlowState(tempfile.mkdtemp(prefix="ff-test-"))
+        file_flow.run_file_flow(spark, _lines(spark, rows), state, "r", AS_OF)
+        found = [file_flow.read_snapshot(spark, path).count() for path in (state.clean, state.quarantine)]
+        assert tuple(found) == counts

@@ -106,6 +106,26 @@ def test_clean_and_quarantine_streams_follow_the_sequential_model(spark):
     assert sorted(r.src_row_id for r in got_held) == sorted(want_held)
 
 
+def test_grouping_and_order_of_files_do_not_matter(spark):
+    want_clean, want_held = _model(BATCHES)
+    for size, turned in ((1, False), (1, True), (None, False)):
+        root = _tmp()
+        src = f"{root}/raw"
+        runs = sorted(BATCHES, reverse=turned)
+        for half in (0, 1):  # every batch comes in two files, with a stop between them
+            for b in runs:
+                part = spark.createDataFrame([raw_row(*r, batch_id=b) for r in BATCHES[b][half::2]], RAW_SCHEMA)
+                part.drop("batch_id").coalesce(1).write.mode("append").parquet(f"{src}/batch_id={b}")
+            for start, name in ((raw_batches.start_clean_merge, "clean"), (raw_batches.start_quarantine_merge, "held")):
+                query = start(spark, src, f"{root}/{name}", f"{root}/{name}-ckpt", as_of=AS_OF, max_files_per_trigger=size)
+                query.awaitTermination()
+        amounts = {r.trans_id: str(r.amount) for r in raw_batches.clean_table(spark, f"{root}/clean", None).collect()}
+        assert set(amounts) == set(want_clean)
+        assert amounts["A"] == "10.00" and amounts["C"] == "6.00"
+        held = raw_batches.appended_quarantine(spark, f"{root}/held").collect()
+        assert sorted(r.src_row_id for r in held) == sorted(want_held)
+
+
 def test_replayed_micro_batch_writes_once(spark):
     root = _tmp()
     src, out, ckpt = f"{root}/raw", f"{root}/clean", f"{root}/ckpt"
