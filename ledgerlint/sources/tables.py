@@ -13,6 +13,7 @@ RUN_LOG = "run_log"
 SUITE_OUTCOMES = "suite_outcomes"
 VALIDATION_HISTORY = "validation_history"
 SPECS = "expectation_specs"
+CONSUMED = "consumed_batches"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -45,7 +46,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema)
 
 
-TABLE_NAMES = (RAW, LANDING, SETTLED, HELD, RUN_LOG, SUITE_OUTCOMES, VALIDATION_HISTORY, SPECS)
+TABLE_NAMES = (RAW, LANDING, SETTLED, HELD, RUN_LOG, SUITE_OUTCOMES, VALIDATION_HISTORY, SPECS, CONSUMED)
 
 
 def register_tables(spark: SparkSession, tables_dir: str, names=TABLE_NAMES) -> list[str]:
@@ -68,7 +69,7 @@ def read_query(spark: SparkSession, sql: str, url: str | None = None, properties
     """
     if url is None:
         return spark.sql(sql)
-    reader = spark.read.format("jdbc").option("url", url).option("query", sql)
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", f"({sql}) AS batch")
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     return reader.load()

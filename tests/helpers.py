@@ -19,6 +19,7 @@ TABLES = (
     "suite_outcomes",
     "validation_history",
     "expectation_specs",
+    "consumed_batches",
 )
 
 
