@@ -145,7 +145,7 @@ class Atoms:
             finish[..., 0], finish[..., 1], finish[..., 2 + 6], finish[..., 2 + 1],
             plain & (groups >= 3) & (groups <= 5) & (dash + space >= 1) & (digits >= 10) & (digits <= 12) & (dot == 0),
             plain & (opened == closed) & (opened == 1), (letters > 0) & (space > 0), (letters > 0) & (at + at_word == 0),
-        ]
+        ]
         return np.stack([np.asarray(x, float) for x in lists], -1)
 
     def possible(self) -> np.ndarray:
