@@ -73,8 +73,8 @@ def write_archive(
     )
     facts.select(header.alias("header"), "digest").write.parquet(f"{folder}/records")
 
-    stored = rows.join(first, "digest").where(F.col("id").eqNullSafe(F.col("first_id")))
-    stored = stored.select("digest", "payload").dropDuplicates(["digest"])
+    # Payloads of one digest are equal, so any of them serves; copies are dropped before the shuffle.
+    stored = rows.select("digest", "payload").dropDuplicates(["digest"])
     stored.write.parquet(f"{folder}/payloads")
 
 
