@@ -128,3 +128,6 @@ VALIDATION_RESULT_SCHEMA = T.StructType(
         T.StructField("observed_value", T.StringType()),
     ]
 )
+
+# Raw rows that a run consumed; the run's id is the partition that they are stored under.
+CONSUMED_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("src_row_id", T.LongType())])

@@ -57,7 +57,7 @@ def test_edge_rows_through_the_flow(spark):
     assert [(r.total_records, r.passed_records, r.failed_records, r.validation_status) for r in log] == [
         (23, 9, 10, "CRITICAL")
     ]
-    assert table_flow.consumed_batches(spark, state).count() == 0
+    assert table_flow.consumed_rows(spark, state).count() == 0
     clean = table_flow.clean_table(spark, state)
     assert sorted(_ids(clean, "trans_id")) == ["T01", "T02", "T11", "T12", "T14", "T15", "T16"]
     held = table_flow.quarantine_table(spark, state)
@@ -141,8 +141,8 @@ def test_flags_read_processed_after_a_run(spark):
     rows.append(edge_rows.raw_row(3, "C", "2024-01-20 10:00:00", "DEBIT", "3.00", batch_id="B20240127-01", flag=True))
     raw = spark.createDataFrame(rows, RAW_SCHEMA)
     table_flow.run_table_flow(spark, raw, state, "r1", AS_OF)
-    consumed = table_flow.consumed_ids(spark, state)
-    assert consumed == ["B20240125-01"]
+    consumed = table_flow.consumed_rows(spark, state)
+    assert [tuple(r) for r in consumed.collect()] == [("B20240125-01", 1)]
     flags = {r.src_row_id: r.processed_flag for r in merge.flags_after_marking(raw, consumed).collect()}
     assert flags == {1: True, 2: None, 3: True}
     # the next run finds nothing pending
@@ -150,6 +150,18 @@ def test_flags_read_processed_after_a_run(spark):
     assert again.total_records == 0
 
 
+def test_rows_landing_later_in_a_consumed_batch_are_picked_up_once(spark):
+    state = _state()
+    rows = [edge_rows.raw_row(i, f"T{i}", "2024-01-20 10:00:00", "DEBIT", "1.00") for i in range(1, 5)]
+    examined = []
+    # the second run finds a new row, the third a repeated one, the fourth another new one
+    for run, landed in enumerate([rows[:2], rows[:3], [*rows[:3], rows[0]], [*rows, rows[0]]]):
+        raw = spark.createDataFrame(landed, RAW_SCHEMA)
+        examined.append(table_flow.run_table_flow(spark, raw, state, f"r{run}", AS_OF).total_records)
+    assert examined == [2, 1, 0, 1]
+    assert sorted(_ids(table_flow.clean_table(spark, state), "trans_id")) == ["T1", "T2", "T3", "T4"]
+
+
 _id_values = st.sampled_from(["P", "Q", "R", None])
 _times = st.sampled_from(["2024-01-20 10:00:00", "2024-01-21 10:00:00", "2024-02-02 10:00:00", None])
 _types = st.sampled_from(["DEBIT", "CREDIT", "debit", None])
