@@ -145,8 +145,19 @@ def overlaps(items: list[np.ndarray], split: int) -> np.ndarray:
     return shared
 
 
+def smallest_connected(near: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id that chains of ``near`` places connect with each row and column."""
+    top = np.iinfo(np.int64).max
+    while True:
+        of_row = np.minimum(rows, np.where(near, columns, top).min(1))
+        of_column = np.minimum(columns, np.where(near, of_row[:, None], top).min(0))
+        if (of_row == rows).all() and (of_column == columns).all():
+            return rows, columns
+        rows, columns = of_row, of_column
+
+
 def compare(bucket: int, left: pa.Table, right: pa.Table | None, similarity: float) -> tuple[np.ndarray, ...]:
-    """Links within ``left``, or between ``left`` and ``right``: sets, linked documents of each, smallest linked set.
+    """Links within ``left``, or between ``left`` and ``right``: sets, linked documents of each, smallest connected set.
 
     A pair that meets in several buckets counts in the first of them only.
     """
@@ -158,12 +169,12 @@ def compare(bucket: int, left: pa.Table, right: pa.Table | None, similarity: flo
     shared = overlaps(tokens, split)
     union = sizes[:split, None] + sizes[None, split:] - shared
     linked = (shared >= similarity * union - 1e-6) & (overlaps(earlier, split) == 0)
-    linked &= ids[:split, None] != ids[None, split:]
-    top = np.iinfo(np.int64).max
-    lowest = np.where(linked, ids[None, split:], top).min(1)
-    out = [(ids[:split], linked @ copies[split:], lowest)]
+    same = ids[:split, None] == ids[None, split:]
+    linked &= ~same
+    lowest = smallest_connected(linked | same, ids[:split], ids[split:])
+    out = [(ids[:split], linked @ copies[split:], lowest[0])]
     if right is not None:
-        out.append((ids[split:], copies[:split] @ linked, np.where(linked, ids[:split, None], top).min(0)))
+        out.append((ids[split:], copies[:split] @ linked, lowest[1]))
     ids, links, lowest = (np.concatenate(x) for x in zip(*out, strict=True))
     found = links > 0
     return ids[found], links[found], lowest[found]

@@ -1,9 +1,13 @@
 """Repeated passages and near duplicates against brute force over all windows and all pairs."""
 
 from collections import Counter
+from itertools import permutations
+
+import numpy as np
+import pyarrow as pa
 
 from ledgerlint.llm.repeats import remove_repeats
-from ledgerlint.llm.similar import runs_needed, similar_texts
+from ledgerlint.llm.similar import compare, runs_needed, similar_texts
 from tests.llm.texts import comparable, corpus, frame, words
 
 WINDOW = 35
@@ -44,6 +48,21 @@ def test_similar_texts_equal_all_pairs_compared(spark):
     assert comparable(got) == comparable(want)
 
 
+def test_chains_of_links_stay_connected_in_any_order_of_ids():
+    tokens = [np.arange(i * 10, i * 10 + 100, dtype=np.uint32).tobytes() for i in range(4)]  # only neighbours reach 0.8
+    for ids in permutations((1, 2, 5, 6)):
+        table = pa.table({"set_id": ids, "copies": [1] * 4, "buckets": [[7]] * 4, "tokens": tokens})
+        for left, right in ((table, None), (table.take([0, 3]), table.take([1, 2])), (table.take([0, 2]), table.take([1, 3]))):
+            groups = [{i} for i in ids]
+            found, links, lowest = compare(7, left, right, 0.8)
+            for a, b in zip(found.tolist(), lowest.tolist(), strict=True):
+                joined = set().union(*(g for g in groups if a in g or b in g))
+                groups = [g for g in groups if not g & joined] + [joined]
+            inner = right is not None and left["set_id"].to_pylist() == [ids[0], ids[3]]
+            assert len(groups) == (2 if inner else 1)
+            assert links.sum() == (4 if inner else 6)
+
+
 def test_empty_tables(spark):
     none = frame(spark, corpus()).where("false")
     assert remove_repeats(none).count() == 0
