@@ -16,7 +16,7 @@ from ledgerlint.llm.languages import identify_languages, learn_languages
 from ledgerlint.llm.packing import TOKENIZER_FILE, pack_texts
 from ledgerlint.llm.private import find_private, mask_private
 from ledgerlint.llm.repeats import remove_repeats
-from ledgerlint.llm.similar import similar_texts
+from ledgerlint.llm.similar import one_of_each_group
 from ledgerlint.llm.tables import documents, written
 
 
@@ -32,8 +32,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    return similar_texts(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(docs.columns)
+    """Keeps one document of each group of near duplicates, also when rows are repeated whole or have no id."""
+    return one_of_each_group(docs)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -231,22 +231,12 @@ def linked_sets(texts: DataFrame, sets: DataFrame, words_each: int, similarity:
     )
 
 
-def similar_texts(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    words_each: int = SHINGLE_WORDS,
-    similarity: float = SIMILARITY,
-    recall: float = TARGET_RECALL,
-) -> DataFrame:
-    """Groups near-duplicate texts.
+def grouped_sets(
+    docs: DataFrame, id_col: str, text_col: str, words_each: int, similarity: float, recall: float
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` with their shingle sets, and each set's group, smallest id of the group and links.
 
-    Returns the rows and columns of ``docs`` with ``class_id``, the smallest id
-    among all texts that links connect, and ``n_links``, the number of other
-    rows at ``similarity`` or more; columns of these names are replaced.  Rows
-    repeated whole are copies of each other.  A text of fewer words than a
-    shingle is one shingle.  NULL texts and texts without a word have no links
-    and their own id as class.
+    A group is named by one of its sets, so groups without any id differ too.
     """
     runs = runs_needed(recall)
     choose = arrow_udf(lambda column: choose_paths(column, words_each, similarity, runs), PATHS)
@@ -270,17 +260,40 @@ def similar_texts(
     groups = components(links.select(F.col("set_id").alias("a"), F.col("lowest").alias("b")))
     named = groups.join(sets.select(F.col("set_id").alias("node"), "id"), "node")
     classes = named.groupBy("root").agg(F.min("id").alias("class_id"))
-    linked = groups.join(classes, "root").select(F.col("node").alias("set_id"), "class_id")
+    linked = groups.join(classes, "root").select(F.col("node").alias("set_id"), "root", "class_id")
     of_set = (
         sets.select("set_id", "id", "copies")
         .join(linked, "set_id", "left")
         .join(counts, "set_id", "left")
         .select(
             "set_id",
+            F.coalesce("root", "set_id").alias("group"),
             F.coalesce("class_id", "id").alias("class_id"),
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         )
     )
+    return found, of_set
+
+
+def similar_texts(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    words_each: int = SHINGLE_WORDS,
+    similarity: float = SIMILARITY,
+    recall: float = TARGET_RECALL,
+) -> DataFrame:
+    """Groups near-duplicate texts.
+
+    Returns the rows and columns of ``docs`` with ``class_id``, the smallest id
+    among all texts that links connect, and ``n_links``, the number of other
+    rows at ``similarity`` or more; columns of these names are replaced.  Rows
+    repeated whole are copies of each other.  A text of fewer words than a
+    shingle is one shingle.  NULL texts and texts without a word have no links
+    and their own id as class.
+    """
+    found, of_set = grouped_sets(docs, id_col, text_col, words_each, similarity, recall)
+    of_set = of_set.select("set_id", "class_id", "n_links")
     of_row = found.select("_key", "_check", "set_id").distinct().join(of_set, "set_id").drop("set_id")
     # The row stays in one column meanwhile, so that its names cannot clash with others.
     rows = docs.select(F.struct("*").alias("_row"), *row_keys(id_col, text_col)).join(of_row, ["_key", "_check"], "left")
@@ -291,6 +304,32 @@ def similar_texts(
     )
 
 
+def one_of_each_group(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    words_each: int = SHINGLE_WORDS,
+    similarity: float = SIMILARITY,
+    recall: float = TARGET_RECALL,
+) -> DataFrame:
+    """Keeps one row of each group of near-duplicate texts: one with the smallest id, if any has an id.
+
+    Of rows repeated whole one stays as well.  NULL texts and texts without a
+    word belong to no group and all stay.
+    """
+    found, of_set = grouped_sets(docs, id_col, text_col, words_each, similarity, recall)
+    rows = found.join(of_set.select("set_id", "group"), "set_id").groupBy("group", "_key", "_check")
+    rows = rows.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "_key", "_check", "copies")).alias("first")
+    chosen = rows.groupBy("group").agg(first).select("first._key", "first._check", "first.copies")
+    wordless = found.where("set_id is null").select("_key", "_check", F.lit(1).cast("long").alias("copies")).distinct()
+    chosen = written(chosen.union(wordless), "chosen-rows")
+    kept = docs.select(F.struct("*").alias("_row"), *row_keys(id_col, text_col)).join(chosen, ["_key", "_check"])
+    # Only rows that share id and text need comparing with each other.
+    repeated = kept.where("copies > 1").groupBy("_key", "_check").agg(F.first("_row").alias("_row"))
+    return kept.where("copies = 1").select("_row.*").union(repeated.select("_row.*"))
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its class of near duplicates and how many documents are at least 80% alike."""
     return similar_texts(documents(spark, tables_dir)).select("doc_id", "class_id", "n_links")
