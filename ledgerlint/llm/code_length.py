@@ -6,6 +6,10 @@ there costs an escape to the next shorter context, which no longer reckons with
 the bytes seen in the longer one (symbol exclusion).  The logarithms of these
 chances add up to the document's code length.
 
+The model grows with the training texts and stays a table.  Texts are dealt into
+parts of bounded size.  Each distinct context and byte of the texts is looked up
+once, among the contexts that end alike, and each part gets the chances of its own.
+
 For comparison each document is scored by plain word counts too.  The commonest
 words are sent to all tasks as a table of fixed size; only the others are
 shuffled.
@@ -13,6 +17,7 @@ shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,11 +29,12 @@ from pyspark.sql.functions import arrow_udf
 from ledgerlint.llm.repeats import spread
 from ledgerlint.llm.similar import nested
 from ledgerlint.llm.tables import documents, written
-from ledgerlint.llm.words import IS_SPACE, Words, hash_bytes, text_slices
+from ledgerlint.llm.words import IS_SPACE, Words, hash_bytes, mix, text_slices
 
 CONTEXT_BYTES = 5
-# Nodes of the trie.  Beyond that its rarest ones go, and their bytes are coded from shorter contexts.
-TRIE_NODES = 1 << 21
+# Text scored together, and rows of the model that are searched together.
+PART_BYTES = 1 << 24
+GROUP_ROWS = 1 << 17
 COMMON_WORDS = 1 << 17
 # Larger steps than elsewhere: equal words and contexts within a step are handled once.
 STEP_BYTES = 1 << 21
@@ -95,23 +101,31 @@ def summed(context: int, grams: np.ndarray, weight: np.ndarray | None = None) ->
 
 
 def count_grams(batches: Iterable[pa.RecordBatch], context: int) -> Iterator[pa.RecordBatch]:
-    """Every byte of the texts with the longest context that it has."""
+    """Every byte of each part's texts with the longest context that it has, and its number in training texts."""
     for batch in batches:
-        for _, raw, offsets in text_slices(batch["text"], STEP_BYTES):
-            data, _, depth = coded_bytes(Words(LOWER[raw], offsets))
-            for order in range(1, context):
-                yield summed(order, grams_at(data, np.flatnonzero(depth == order) + 1, order))
-            yield summed(context, grams_at(data, np.flatnonzero(depth >= context) + 1, context))
+        parts, learn = batch["part"].to_numpy(), batch["learn"].to_numpy(zero_copy_only=False)
+        for part, learned in sorted(set(zip(parts.tolist(), learn.tolist(), strict=True))):
+            texts = batch["text"].filter(pa.array((parts == part) & (learn == learned)))
+            for _, raw, offsets in text_slices(texts, STEP_BYTES):
+                data, _, depth = coded_bytes(Words(LOWER[raw], offsets))
+                for order in range(1, context + 1):
+                    own = depth == order if order < context else depth >= context
+                    found = summed(order, grams_at(data, np.flatnonzero(own) + 1, order))
+                    n = found["n"] if learned else pa.array(np.zeros(len(found), np.int64))
+                    columns = [pa.array(np.full(len(found), part, np.int32)), found["context"], found["gram"], n]
+                    yield pa.RecordBatch.from_arrays(columns, names=["part", "context", "gram", "n"])
 
 
 def shorten_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds each gram up under all its shorter contexts as well."""
+    """Adds each gram up under all its shorter contexts as well; only the given ones are marked as asked for."""
     for batch in batches:
         held, grams, n = (batch[c].to_numpy() for c in ("context", "gram", "n"))
-        for order in range(int(held.max(initial=-1)) + 1):
-            own = held >= order
+        yield batch.append_column("asked", pa.array(np.ones(len(held), bool)))
+        for order in range(int(held.max(initial=0))):
+            own = (held > order) & (n > 0)
             low = grams[own].view(np.uint64) & np.uint64((1 << (8 * order + 8)) - 1)
-            yield summed(order, low, n[own])
+            out = summed(order, low, n[own])
+            yield out.append_column("asked", pa.array(np.zeros(len(out), bool)))
 
 
 ESCAPE_CLASSES = (16, 64)
@@ -123,10 +137,38 @@ def escape_class(seen: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.clip(seen, 0, 15).astype(int), size.astype(int)
 
 
+def escape_events(seen: np.ndarray, total: np.ndarray, once: np.ndarray) -> np.ndarray:
+    """Leaving out each count in turn: how many would have been new to their context, and of how many."""
+    escapes, events = np.zeros((2, *ESCAPE_CLASSES))
+    new, old = escape_class(seen - 1, total - 1), escape_class(seen, total - 1)
+    np.add.at(escapes, new, once)
+    np.add.at(events, new, once)
+    np.add.at(events, old, total - once)
+    return np.stack([escapes, events])
+
+
+def sum_escapes(batches: Iterable[pa.RecordBatch], context: int) -> Iterator[pa.RecordBatch]:
+    """The escape events of many contexts, added up for each context length and class."""
+    sums = np.zeros((context + 1, 2, *ESCAPE_CLASSES))
+    for batch in batches:
+        order, seen, total, once = (batch[c].to_numpy() for c in ("context", "seen", "total", "once"))
+        for k in np.unique(order):
+            own = order == k
+            sums[k] += escape_events(seen[own], total[own], once[own])
+    cell = np.flatnonzero(sums)
+    yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(sums.ravel()[cell].astype(np.int64))], names=["cell", "n"])
+
+
 class Trie:
-    """Byte contexts with what followed them.  Sorted arrays for each context length."""
+    """Byte contexts with what followed them.  Sorted arrays for each context length.
 
-    def __init__(self, order: np.ndarray, gram: np.ndarray, count: np.ndarray, context: int):
+    ``events`` holds the escape events of each length when these contexts are
+    only some of a model's.
+    """
+
+    def __init__(
+        self, order: np.ndarray, gram: np.ndarray, count: np.ndarray, context: int, events: np.ndarray | None = None
+    ):
         self.levels = []
         for k in range(context + 1):
             own = np.flatnonzero(order == k)
@@ -137,17 +179,12 @@ class Trie:
             seen = np.bincount(which, minlength=len(contexts)).astype(np.float64)
             total = np.bincount(which, weights=counts, minlength=len(contexts))
             once = np.bincount(which, weights=counts == 1, minlength=len(contexts))
-            # Leaving out each count in turn: of how many would the byte have been new to its context?
-            escapes, events = np.full(ESCAPE_CLASSES, 0.5), np.ones(ESCAPE_CLASSES)
-            new, old = escape_class(seen - 1, total - 1), escape_class(seen, total - 1)
-            np.add.at(escapes, new, once)
-            np.add.at(events, new, once)
-            np.add.at(events, old, total - once)
+            escapes, tried = escape_events(seen, total, once) if events is None else events[k]
             hidden = np.zeros(len(contexts))
             if k:  # what the next shorter context holds of the bytes seen here
                 below = self.find(self.levels[-1][0], grams & np.uint64((1 << (8 * k)) - 1))[0]
                 hidden = np.bincount(which, weights=self.levels[-1][1][below], minlength=len(contexts))
-            self.levels.append((grams, counts, contexts, seen, total, hidden, escapes / events))
+            self.levels.append((grams, counts, contexts, seen, total, hidden, (escapes + 0.5) / (tried + 1)))
 
     @staticmethod
     def find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,38 +218,92 @@ class Trie:
         chance[open_] -= np.log10(256 - seen[open_])
         return chance
 
+
+class Chances:
+    """log10 of the chance of each gram that some texts hold, in a hash table for each context length."""
+
+    def __init__(self, order: np.ndarray, gram: np.ndarray, chance: np.ndarray, context: int):
+        self.levels = []
+        for k in range(1, context + 1):
+            own = np.flatnonzero(order == k)
+            grams, slots = gram[own].view(np.uint64), np.full(1 << (2 * len(own) + 1).bit_length(), -1, np.int32)
+            slot, left = self.first_slot(grams, slots), np.arange(len(own))
+            while len(left):
+                free = left[slots[slot[left]] < 0]
+                slots[slot[free]] = free
+                left = left[slots[slot[left]] != left]
+                slot[left] = (slot[left] + 1) % len(slots)
+            self.levels.append((grams, chance[own], slots))
+
+    @staticmethod
+    def first_slot(grams: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        return (mix(grams) & np.uint64(len(slots) - 1)).astype(np.int64)
+
+    def find(self, wanted: np.ndarray, grams: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        slot = self.first_slot(wanted, slots)
+        at = slots[slot]
+        open_ = np.arange(len(wanted))
+        while len(open_):
+            if (at[open_] < 0).any():
+                raise KeyError("a text holds a context that was not looked up")
+            open_ = open_[grams[at[open_]] != wanted[open_]]
+            slot[open_] = (slot[open_] + 1) % len(slots)
+            at[open_] = slots[slot[open_]]
+        return at
+
     def text_scores(self, words: Words) -> np.ndarray:
-        """log10 of the chance of each text; equal bytes in equal contexts are looked up once."""
+        """log10 of the chance of each text."""
         data, text, depth = coded_bytes(words)
-        top = len(self.levels) - 1
-        at = np.arange(1, len(data))
-        deep = depth >= top
-        _, first, which = np.unique(grams_at(data, at[deep], top), return_index=True, return_inverse=True)
-        chance = np.empty(len(at))
-        chance[deep] = self.chances(data, at[deep][first], depth[deep][first])[which]
-        chance[~deep] = self.chances(data, at[~deep], depth[~deep])
+        chance = np.empty(len(depth))
+        for k, (grams, chances, slots) in enumerate(self.levels, 1):
+            own = np.flatnonzero(depth == k if k < len(self.levels) else depth >= k)
+            chance[own] = chances[self.find(grams_at(data, own + 1, k), grams, slots)]
         return np.bincount(text, weights=chance, minlength=len(words.counts))
 
 
-def train_trie(texts: DataFrame, context: int, nodes: int) -> Trie:
-    """The trie of all texts; when it would exceed ``nodes``, the rarest go."""
+def gram_chances(rows: pa.Table, short: pa.Table, events: np.ndarray, context: int) -> pa.Table:
+    """The chances of the grams asked for in ``rows``, which hold all longer contexts that end like theirs."""
+    order, gram, n, asked = (rows[c].to_numpy() for c in ("context", "gram", "n", "asked"))
+    held = (n > 0) & (order > 1)
+    model = [np.append(x[held], short[c].to_numpy()) for c, x in (("context", order), ("gram", gram), ("n", n))]
+    trie = Trie(*model, context, events)
+    order, gram = order[asked], gram[asked]
+    shifts = np.arange(8 * context, -1, -8, dtype=np.uint64)
+    data = (gram.view(np.uint64)[:, None] >> shifts).astype(np.uint8).ravel()
+    chance = trie.chances(data, np.arange(context, len(data), context + 1), order)
+    return pa.table({"context": order, "gram": gram, "chance": chance})
+
+
+def part_chances(texts: DataFrame, context: int) -> DataFrame:
+    """(part, context, gram, chance) of all grams in each part's texts, by a model of all training texts."""
+    spark = texts.sparkSession
     schema = "context int, gram long, n long"
     total = F.sum("n").alias("n")
-    longest = texts.mapInArrow(lambda b: count_grams(b, context), schema).groupBy("context", "gram").agg(total)
-    grams = written(longest.mapInArrow(shorten_grams, schema).groupBy("context", "gram").agg(total), "byte-contexts")
-    # A shorter context counts at least as much as a longer one, so one limit keeps all that a kept node needs.
-    sizes = grams.groupBy(F.least("n", F.lit(1 << 16)).alias("n")).count().collect()
-    limit, held = 1, 0
-    for row in sorted(sizes, reverse=True):
-        held += row["count"]
-        if held > nodes:
-            limit = row["n"] + 1
-            break
-    kept = grams.where(F.col("n") >= limit).toArrow()
-    return Trie(*(kept[c].to_numpy() for c in ("context", "gram", "n")), context)
-
-
-def summarise(texts: pa.Array, trie: Trie, common: tuple[np.ndarray, ...]) -> pa.Array:
+    found = texts.mapInArrow(lambda b: count_grams(b, context), f"part int, {schema}")
+    found = written(found.groupBy("part", "context", "gram").agg(total), "part-grams")
+    longest = found.groupBy("context", "gram").agg(total)
+    grams = longest.mapInArrow(shorten_grams, f"{schema}, asked boolean").groupBy("context", "gram")
+    grams = written(grams.agg(total, F.max("asked").alias("asked")), "byte-contexts")
+
+    contexts = grams.where("n > 0").groupBy("context", F.shiftrightunsigned("gram", 8).alias("before"))
+    contexts = contexts.agg(F.count("*").alias("seen"), F.sum("n").alias("total"), F.count_if(F.col("n") == 1).alias("once"))
+    cells = contexts.drop("before").mapInArrow(lambda b: sum_escapes(b, context), "cell long, n long")
+    events = np.zeros((context + 1, 2, *ESCAPE_CLASSES))
+    for row in cells.groupBy("cell").agg(total).collect():
+        events.flat[row["cell"]] = row["n"]
+
+    # Contexts of one byte or none are 65,792 rows at most; the longer ones are searched by their last two bytes.
+    short = spark.sparkContext.broadcast((grams.where("context < 2 and n > 0").drop("asked").toArrow(), events))
+    groups = math.ceil(grams.count() / GROUP_ROWS) or 1
+    ending = F.shiftrightunsigned("gram", 8).bitwiseAND(F.lit(0xFFFF))
+    searched = grams.where("context > 1 or asked").groupBy(F.pmod(F.xxhash64(ending), F.lit(groups)).alias("group"))
+    chances = searched.applyInArrow(
+        lambda rows: gram_chances(rows, *short.value, context), "context int, gram long, chance double"
+    )
+    return found.drop("n").join(chances, ["context", "gram"])
+
+
+def summarise(texts: pa.Array, chances: Chances, common: tuple[np.ndarray, ...]) -> pa.Array:
     """Per text: its words and score, sums over common words, and the hashes of the others."""
     known, count, base = common
     parts = []
@@ -224,14 +315,14 @@ def summarise(texts: pa.Array, trie: Trie, common: tuple[np.ndarray, ...]) -> pa
         learned = np.bincount(own, weights=count[at] > 0, minlength=size).astype(np.int64)
         sums = np.bincount(own, weights=base[at], minlength=size)
         others = nested(pa.array(words.hashes[~hit].view(np.int64)), np.bincount(text[~hit], minlength=size))
-        columns = [words.counts.astype(np.int64), learned, sums, trie.text_scores(words)]
+        columns = [words.counts.astype(np.int64), learned, sums, chances.text_scores(words)]
         parts.append(
             pa.StructArray.from_arrays([*map(pa.array, columns), others], names=["words", "known", "base", "score", "others"])
         )
     return pa.concat_arrays(parts)
 
 
-SUMMARY = "words long, known long, base double, score double, others array<long>"
+SUMMARY = "at long, sum struct<words: long, known: long, base: double, score: double, others: array<long>>"
 
 
 def hash_words(words: pa.Array) -> pa.Array:
@@ -242,7 +333,7 @@ def hash_words(words: pa.Array) -> pa.Array:
 
 
 def score_texts(
-    docs: DataFrame, learn: Column, text_col: str = "text", context: int = CONTEXT_BYTES, nodes: int = TRIE_NODES
+    docs: DataFrame, learn: Column, text_col: str = "text", context: int = CONTEXT_BYTES
 ) -> DataFrame:
     """Scores every text with a model learned from the rows where ``learn`` holds.
 
@@ -255,14 +346,26 @@ def score_texts(
     from, all bytes are equally likely.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text_col).alias("text"))
+    added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    kept = [c for c in docs.columns if c not in added]
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("at"),
+        F.coalesce(learn, F.lit(False)).alias("learn"),
+        F.col(text_col).alias("text"),
+        F.struct(*[c for c in kept if c != text_col], F.lit(0).alias("_")).alias("row"),
+    )
+    parts = math.ceil(size / PART_BYTES) or 1
+    # A part may span partitions: each more part repeats the common contexts.
+    part = (F.spark_partition_id() % parts).cast("int").alias("part")
+    rows = written(rows.repartition(parts, "at").select("*", part), "text-parts")
+    texts = rows.select("part", "learn", "text")
     counted = texts.mapInArrow(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     ends = texts.agg(F.lit(END).alias("word"), F.count_if("learn").alias("n"))
     words = written(counted.union(ends), "word-counts")
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     every, log_all = totals[0], np.log10(totals[0] + totals[1] + 1)
 
-    trie = spark.sparkContext.broadcast(train_trie(texts.where("learn"), context, nodes))
     name = arrow_udf(hash_words, "long")
     base = F.log10(F.col("n") + 1) - F.lit(float(log_all))
     counts = written(words.select("word", name("word").alias("hash"), "n", base.alias("base")), "word-scores")
@@ -272,17 +375,19 @@ def score_texts(
     hashes = top["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     common = spark.sparkContext.broadcast((hashes[order], top["n"].to_numpy()[order], top["base"].to_numpy()[order]))
-    sum_up = arrow_udf(lambda column: summarise(column, trie.value, common.value), SUMMARY)
 
-    added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    kept = [c for c in docs.columns if c not in added]
-    rows = docs.select(F.struct(*kept, F.lit(0).alias("_")).alias("row"), sum_up(text_col).alias("sum"))
-    rows = written(rows.select(F.monotonically_increasing_id().alias("at"), "*"), "text-sums")
-    rest = rows.select("at", F.explode("sum.others").alias("hash")).join(counts.select("hash", "n", "base"), "hash")
+    def sum_up(part: pa.Table, known: pa.Table) -> pa.Table:
+        chances = Chances(*(known[c].to_numpy() for c in ("context", "gram", "chance")), context)
+        return pa.table({"at": part["at"], "sum": summarise(part["text"].combine_chunks(), chances, common.value)})
+
+    known = part_chances(texts, context).groupBy("part")
+    sums = rows.select("part", "at", "text").groupBy("part").cogroup(known)
+    sums = written(sums.applyInArrow(sum_up, SUMMARY), "text-sums")
+    rest = sums.select("at", F.explode("sum.others").alias("hash")).join(counts.select("hash", "n", "base"), "hash")
     rest = rest.groupBy("at").agg(F.count_if(F.col("n") > 0).alias("known"), F.sum("base").alias("base"))
     zero = F.lit(0)
-    return rows.join(rest, "at", "left").select(
-        *[F.col("row").getField(c).alias(c) for c in kept],
+    return rows.join(sums, "at").join(rest, "at", "left").select(
+        *[(F.col("text") if c == text_col else F.col("row").getField(c)).alias(c) for c in kept],
         (F.col("sum.words") + 1).alias("n_tokens"),
         (F.col("sum.known") + F.coalesce(rest["known"], zero) + int(end["n"] > 0)).alias("n_known"),
         F.lit(every).cast("long").alias("train_tokens"),

@@ -39,6 +39,26 @@ def test_chances_of_all_bytes_add_up_to_one():
         assert abs(chance.sum() - 1) < 1e-6
 
 
+def test_scores_follow_all_contexts_of_a_large_model(spark):
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=10_000)) for _ in range(130)]
+    counts = [Counter() for _ in range(6)]
+    split = [" ".join([*words(t), "\n"]) for t in texts]
+    for text in split[10:]:
+        data = f"\n{text}".encode()
+        for k, held in enumerate(counts):
+            held.update(data[i - k : i + 1] for i in range(max(k, 1), len(data)))
+    rows = [(k, int.from_bytes(g, "big"), n) for k, held in enumerate(counts) for g, n in held.items()]
+    assert len(rows) > 1 << 21
+    trie = code_length.Trie(*(np.array(x, np.int64) for x in zip(*rows, strict=True)), 5)
+    docs = frame(spark, [(i, t, None, None, None) for i, t in enumerate(texts)])
+    got = {r.doc_id: r.score for r in code_length.score_texts(docs, F.col("doc_id") >= 10).collect()}
+    for i in (0, 5, 9, 10, 77):
+        data = np.frombuffer(f"\n{split[i]}".encode(), np.uint8)
+        at = np.arange(1, len(data))
+        assert abs(got[i] - trie.chances(data, at, np.minimum(at, 5)).sum()) < 1e-6
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(2)
     stems = {"xa": "lorena", "xb": "kitzuq", "xc": "ødvær"}
