@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from ledgerlint.llm.tables import written
 from ledgerlint.sources.tables import read_table
 
 COMPONENTS = 32
 
 # Eigenvalues closer than this share of the largest one get vectors made orthogonal to each other.
 CLOSE = 1e-3
+LARGEST_LONG = 2.0**63 * (1 - 1e-9)
 EPSILON = np.finfo(np.float64).eps
 
 
@@ -236,7 +238,7 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rows = usable(read_table(spark, tables_dir, "embeddings"), "embedding")
     steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64).cast("long") + 1_000_000)
-    rows = rows.select("vec_id", steps.alias("steps"))
+    rows = written(rows.select("vec_id", steps.alias("steps")), "vector-steps")
     model = fit_whitening(rows, "steps")
     if model is None or not len(model.values):
         empty = "0 AS component, 0L AS n, 0L AS deviation, 0D AS whitened, 0D AS explained, 0D AS identity_error"
@@ -244,11 +246,18 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     done = whiten(rows, "steps", model)
     again = centre(done, "whitened", len(model.values))
     error = np.abs(covariance(done, "whitened", again) - np.eye(len(model.values))).max()
-    count, sums = model.middle.count, F.lit([int(s) for s in model.middle.sums])
-    away = F.zip_with("steps", sums, lambda x, s: x * F.lit(count).cast("long") - s)
-    deviation = F.aggregate(away, F.lit(0).cast("long"), lambda a, d: F.try_add(a, F.try_multiply(d, d)))
+    count, sums = model.middle.count, model.middle.sums
+
+    def deviations(column: pa.Array) -> pa.Array:
+        away = rows_of(column, len(sums)) * count - sums
+        fits = (away.astype(np.float64) ** 2).sum(1) < LARGEST_LONG
+        return pa.array((away**2).sum(1), mask=~fits)
+
     shares = F.lit([float(v) for v in model.values / model.variance])
-    done = done.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    deviation = arrow_udf(deviations, "bigint")("steps").alias("deviation")
+    done = done.select("vec_id", deviation, "whitened").select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")
+    )
     return done.select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
