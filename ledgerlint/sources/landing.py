@@ -129,30 +129,23 @@ def read_dated_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_name_of(path_col: str, components: int) -> F.Column:
-    """The last ``components`` parts of a file path, such as ``landing/YYYYMMDD/txn_000001.csv``."""
-    parts = F.split(F.col(path_col), "/")
+    """The last ``components`` parts of a file's URL, such as ``landing/YYYYMMDD/txn_000001.csv``, as plain text."""
+    parts = F.split(F.url_decode(F.replace(F.col(path_col), F.lit("+"), F.lit("%2B"))), "/")
     return F.array_join(F.slice(parts, -components, components), "/")
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Data lines of whole files: line numbers from 1 (the header), header and blank lines dropped."""
-    exploded = files.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
-    lines = exploded.select(
-        "file_name",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"),
-    ).filter((F.col("line_no") > 1) & (F.col("line") != ""))
-    fields = F.from_csv(F.col("line"), TEXT_FIELDS_SCHEMA.simpleString(), {"ignoreLeadingWhiteSpace": "false", "escape": '"'})
-    return lines.select("file_name", "line_no", fields.alias("f")).select("file_name", "line_no", "f.*")
-
-
-def read_lines(spark: SparkSession, landing_glob: str, name_components: int = 3) -> DataFrame:
+def read_lines(spark: SparkSession, paths: str | Sequence[str], name_components: int = 3) -> DataFrame:
     """Landing CSV files as landing lines: file name, line number and the six fields as text.
 
-    Each file is read whole so that lines keep their numbers (one landing file
-    per task); the header line is dropped.  The result feeds the file flow the
-    same way a stored table of landing lines does.
+    Fields may hold delimiters, quotes and line breaks, and come back unchanged.
+    ``line_no`` counts records within a file: the header is 1, the first data line 2.
+    A file is read as a stream by one task, so its size is not bound by memory.  The
+    result feeds the file flow the same way a stored table of landing lines does.
     """
-    files = spark.read.text(landing_glob, wholetext=True)
-    named = files.select(file_name_of("_metadata.file_path", name_components).alias("file_name"), "value")
-    return file_lines(named)
+    reader = spark.read.schema(TEXT_FIELDS_SCHEMA).option("header", True).options(**CSV_READ_OPTIONS)
+    name = file_name_of("_metadata.file_path", name_components).alias("file_name")
+    # Ids rise along each file, since no file is split; counting from a file's first id gives line numbers.
+    rows = reader.csv(paths).select(name, F.monotonically_increasing_id().alias("_place"), *LANDING_COLUMNS)
+    first = rows.groupBy("file_name").agg(F.min("_place").alias("_first"))
+    line_no = (F.col("_place") - F.col("_first") + 2).alias("line_no")
+    return rows.join(first, "file_name").select("file_name", line_no, *LANDING_COLUMNS)

@@ -1,22 +1,26 @@
-"""Consuming landing CSV files as a file stream, each file exactly once.
-
-Each file is read whole (``wholetext``) so that its lines keep their line
-numbers, which break ties between lines of one id.  Lines are split and parsed
-as CSV with every field as text, then typed like any landing line.  Each file
-is judged on its own: per file and id the latest line is kept and routed to
-clean or quarantine, and the file gets a log row graded on the file-flow scale.
-
-The checkpoint records which files were consumed, so a restart neither rereads
-nor skips a file.  With an archive folder, Spark moves a batch's files out of
-the landing folder once the next batch starts; the checkpoint, not the
-archive, is the record of consumption.  Reading a file whole bounds the size
-of one landing file by a task's memory; landing files are daily extracts, far
-below that bound.
+"""Consuming landing CSV files, each file exactly once, and archiving what was consumed.
+
+A file stream notices new files by name and hands each micro-batch's files to a loader,
+which reads them with the CSV source and writes their rows to the micro-batch's own
+output partition.  The checkpoint records which files were seen, so a restart neither
+rereads nor skips a file, and a repeated micro-batch replaces its own output.
+
+Files move to the archive only once their micro-batch is committed: when the next one
+starts, and after the stream has ended (:func:`archive_consumed`).  A stop at any point
+leaves a file in the landing folder or in the archive, never lost, and the next run
+finishes the moves.
+
+Two loaders are given: :func:`start_landing_load` keeps every line as a typed row, and
+:func:`start_landing_ingest` judges each file on its own: per file and id the latest
+line is kept and routed to clean or quarantine, and the file gets a log row graded on
+the file-flow scale.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +34,12 @@ from ledgerlint.functions.rules import transaction_rules
 from ledgerlint.operators import dedup
 from ledgerlint.schema import LANDING_COLUMNS, LANDING_TYPED_SCHEMA
 from ledgerlint.sources import landing
-from ledgerlint.sources.landing import file_lines, file_name_of
-from ledgerlint.streaming.common import read_epochs, with_trigger, write_epoch
+from ledgerlint.sources.files import move_file
+from ledgerlint.streaming.common import EPOCH, read_epochs, with_trigger, write_epoch
 
-OUTPUT_SCHEMA = T.StructType(
-    [T.StructField("file_name", T.StringType()), *LANDING_TYPED_SCHEMA.fields, T.StructField("outcome", T.StringType())]
-)
+LOADED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), *LANDING_TYPED_SCHEMA.fields])
+
+OUTPUT_SCHEMA = T.StructType([*LOADED_SCHEMA.fields, T.StructField("outcome", T.StringType())])
 
 FILE_LOG_SCHEMA = T.StructType(
     [
@@ -49,22 +53,103 @@ FILE_LOG_SCHEMA = T.StructType(
     ]
 )
 
+# Where each consumed file lay, and its name in the archive.
+CONSUMED_FILES_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("file_name", T.StringType())])
+
+# What the stream needs of a file; contents are left to the CSV source.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+# Files per micro-batch by default: the list of them passes through the driver.
+MAX_FILES_PER_TRIGGER = 1000
+
+# A file is noticed even if its time stamp is this much older than the newest one's.
+MAX_FILE_AGE = "365d"
 
-def landing_file_stream(
+
+def _literal(path: str) -> str:
+    """A path whose pattern characters stand for themselves."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def start_consuming(
     spark: SparkSession,
     landing_glob: str,
+    out_dir: str,
+    checkpoint: str,
+    load: Callable[[DataFrame, int], None],
     archive_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
+    trigger: str | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     name_components: int = 3,
-) -> DataFrame:
-    """Landing files as a stream of (file_name, text), one row per newly arrived file."""
-    reader = spark.readStream.format("text").option("wholetext", True)
+) -> StreamingQuery:
+    """Passes the lines of newly landed files to ``load``, micro-batch by micro-batch.
+
+    The archive names a file by the last ``name_components`` parts of its path.
+    Call :func:`archive_consumed` once the stream has ended.
+    """
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        if archive_dir and epoch_id > 0:
+            _archive_epoch(spark, out_dir, archive_dir, epoch_id - 1)
+        paths = [r.path for r in batch.collect()]
+        names = ["/".join(path.split("/")[-name_components:]) for path in paths]
+        if paths:
+            load(landing.read_lines(spark, [_literal(p) for p in paths], name_components), epoch_id)
+        consumed = spark.createDataFrame(list(zip(paths, names)), CONSUMED_FILES_SCHEMA)
+        write_epoch(consumed.coalesce(1), f"{out_dir}/consumed_files", epoch_id)
+
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    files = reader.load(landing_glob).select(F.col("_metadata.file_path").alias("path"), "value")
-    return files.select(file_name_of("path", name_components).alias("file_name"), "value")
+    writer = reader.load(landing_glob).select("path").writeStream.foreachBatch(handle)
+    return with_trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
+
+
+def _archive_epoch(spark: SparkSession, out_dir: str, archive_dir: str, epoch_id: int) -> None:
+    consumed = read_epochs(spark, f"{out_dir}/consumed_files", CONSUMED_FILES_SCHEMA)
+    for r in consumed.where(F.col(EPOCH) == epoch_id).collect():
+        move_file(spark, r.path, f"{archive_dir.rstrip('/')}/{r.file_name}")
+
+
+def archive_consumed(spark: SparkSession, out_dir: str, archive_dir: str) -> None:
+    """Archives the files of the last micro-batch.
+
+    For a stream that ended without failure: its last micro-batch is committed, and the files of
+    earlier ones are in the archive already.  Calling it again changes nothing.
+    """
+    last = read_epochs(spark, f"{out_dir}/consumed_files", CONSUMED_FILES_SCHEMA).agg(F.max(EPOCH)).first()[0]
+    if last is not None:
+        _archive_epoch(spark, out_dir, archive_dir, last)
+
+
+def start_landing_load(
+    spark: SparkSession,
+    landing_glob: str,
+    out_dir: str,
+    checkpoint: str,
+    archive_dir: str | None = None,
+    trigger: str | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+    name_components: int = 3,
+) -> StreamingQuery:
+    """Loads every data line of the landing files as a typed row (see :func:`loaded`).
+
+    Text stays as it is, with an empty field as NULL; a timestamp or amount that does not
+    parse is NULL.  Equal lines all stay.
+    """
+
+    def load(lines: DataFrame, epoch_id: int) -> None:
+        rows = landing.parse_lines(lines).select(*LOADED_SCHEMA.fieldNames())
+        write_epoch(rows, f"{out_dir}/rows", epoch_id)
+
+    return start_consuming(
+        spark, landing_glob, out_dir, checkpoint, load, archive_dir, trigger, max_files_per_trigger, name_components
+    )
+
+
+def loaded(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows loaded so far by :func:`start_landing_load`, with the file that each came from."""
+    return read_epochs(spark, f"{out_dir}/rows", LOADED_SCHEMA).select(*LOADED_SCHEMA.fieldNames())
 
 
 def judge_files(lines: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -104,24 +189,23 @@ def start_landing_ingest(
     archive_dir: str | None = None,
     as_of: dt.datetime = config.DEFAULT_AS_OF,
     trigger: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     name_components: int = 3,
 ) -> StreamingQuery:
     """Consumes landing files; writes per-file clean and quarantine rows and per-file log rows."""
-    outputs, logs = f"{out_dir}/outputs", f"{out_dir}/file_log"
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        judged = judge_files(file_lines(batch), as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    def load(lines: DataFrame, epoch_id: int) -> None:
+        judged = judge_files(lines, as_of).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             routed = judged.filter(F.col("outcome").isNotNull())
-            write_epoch(routed, outputs, epoch_id, extra_partitions=("outcome",))
-            write_epoch(file_health(judged).coalesce(1), logs, epoch_id)
+            write_epoch(routed, f"{out_dir}/outputs", epoch_id, extra_partitions=("outcome",))
+            write_epoch(file_health(judged).coalesce(1), f"{out_dir}/file_log", epoch_id)
         finally:
             judged.unpersist()
 
-    files = landing_file_stream(spark, landing_glob, archive_dir, max_files_per_trigger, name_components)
-    writer = files.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger).start()
+    return start_consuming(
+        spark, landing_glob, out_dir, checkpoint, load, archive_dir, trigger, max_files_per_trigger, name_components
+    )
 
 
 def ingested(spark: SparkSession, out_dir: str, outcome: str = "clean") -> DataFrame:

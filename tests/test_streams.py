@@ -1,12 +1,16 @@
 """Streaming jobs: results equal a sequential model, across restarts and replays."""
 
+import csv
 import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from ledgerlint.functions.rules import transaction_rules
 from ledgerlint.operators import metrics
 from ledgerlint.schema import RAW_SCHEMA
+from ledgerlint.sources.files import move_file
 from ledgerlint.streaming import landing_files, raw_batches
 from tests.edge_rows import raw_row
 
@@ -213,5 +217,68 @@ def test_landing_stream_consumes_each_file_once(spark):
     log = {r.file_name: r for r in landing_files.file_log(spark, out).collect()}
     assert sorted(log) == names
     assert (log[names[0]].total_records, log[names[0]].failed_records) == (2, 2)
-    # the first two files were archived out of the landing folder
-    assert not os.path.exists(f"{root}/{names[0]}") and not os.path.exists(f"{root}/{names[1]}")
+    # files of committed micro-batches are archived when the next one starts, the last ones after the end
+    assert [os.path.exists(f"{root}/{n}") for n in names] == [False, False, True]
+    landing_files.archive_consumed(spark, out, archive)
+    assert [os.path.exists(f"{archive}/{n}") for n in names] == [True] * 3 and not os.path.exists(f"{root}/{names[2]}")
+
+
+def _uncommit_last(ckpt):
+    """What a stop after a micro-batch's output but before its commit leaves behind."""
+    last = max(int(n) for n in os.listdir(f"{ckpt}/commits") if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{ckpt}/commits/{name}"):
+            os.remove(f"{ckpt}/commits/{name}")
+
+
+def test_landing_load_keeps_every_text_and_archives_every_file(spark):
+    root = _tmp()
+    out, ckpt, archive, glob = f"{root}/out", f"{root}/ckpt", f"{root}/archive", f"{root}/landing/*/*.csv"
+    # field texts made up for the test
+    texts = ["plain", None, " padded ", 'a,"b"', "two\nlines", "back\\slash\\", "\r", "'", "#x", "é", '"', "\n", "NULL"]
+    rows = [(t, "2024-01-01 10:00:00.5", t, "C", t, "-1.5") for t in texts] + [("1", "2024-02-30 10:00:00", "", "", "", "1e3")] * 2
+    names = ["landing/20240101/a b+c%20.csv", "landing/20240101/d[1].csv", "landing/20240102/only header.csv"]
+    content = {}
+    for name, part in zip(names, (rows[:7], rows[7:], [])):
+        os.makedirs(os.path.dirname(f"{root}/{name}"), exist_ok=True)
+        with open(f"{root}/{name}", "w", newline="") as fh:
+            csv.writer(fh, lineterminator="\n").writerows([HEADER.split(","), *part])
+        with open(f"{root}/{name}", "rb") as fh:
+            content[name] = fh.read()
+
+    def run():
+        landing_files.start_landing_load(spark, glob, out, ckpt, archive, max_files_per_trigger=1).awaitTermination()
+
+    run()
+    _uncommit_last(ckpt)
+    run()
+    landing_files.archive_consumed(spark, out, archive)
+    landing_files.archive_consumed(spark, out, archive)
+    for name in names:
+        with open(f"{archive}/{name}", "rb") as fh:
+            assert fh.read() == content[name]
+        assert not os.path.exists(f"{root}/{name}")
+
+    def found():
+        return sorted((r.file_name, r.trans_id or "", r.acct_number, r.trans_type, str(r.amount), str(r.trans_timestamp))
+                      for r in landing_files.loaded(spark, out).collect())
+
+    want = [(names[i >= 7], t or "", t, t, "-1.50", "2024-01-01 10:00:00.500000") for i, t in enumerate(texts)]
+    want += [(names[1], "1", None, None, "None", "None")] * 2
+    assert found() == sorted(want)
+    # a later run reads only what is new
+    _write_file(root, "landing/20240103/e.csv", ["9,2024-01-03 10:00:00,A,C,DEBIT,1"])
+    run()
+    assert found() == sorted([*want, ("landing/20240103/e.csv", "9", "A", "DEBIT", "1.00", "2024-01-03 10:00:00")])
+
+
+def test_archiving_never_replaces_a_file(spark):
+    root = _tmp()
+    for name in ("new", "old"):
+        with open(f"{root}/{name}", "w") as fh:
+            fh.write(name)
+    with pytest.raises(FileExistsError):
+        move_file(spark, f"{root}/new", f"{root}/old")
+    assert move_file(spark, f"{root}/new", f"{root}/deep/er/new") and not move_file(spark, f"{root}/new", f"{root}/deep/er/new")
+    with pytest.raises(FileNotFoundError):
+        move_file(spark, f"{root}/none", f"{root}/other")
