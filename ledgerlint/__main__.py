@@ -34,15 +34,20 @@ def _reports() -> dict:
         expectations,
         health,
         landing,
+        landing_history,
         merges,
+        payments,
         profiling,
+        quarantine,
+        reconciliation,
         row_checks,
         run_history,
         versions,
     )
 
     out = {}
-    for mod in (expectations, health, landing, merges, profiling, row_checks, run_history, versions):
+    modules = (expectations, health, landing, landing_history, merges, payments, profiling)
+    for mod in (*modules, quarantine, reconciliation, row_checks, run_history, versions):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == mod.__name__ and params[:2] == ["spark", "tables_dir"] and not name.startswith("_"):
