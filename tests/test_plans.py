@@ -90,3 +90,21 @@ def test_merge_candidates_have_no_python_and_one_window(spark, sf_small):
     assert tree.count("Window (") == 1
     for text in (clean, held):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_small_batch_shuffles_matching_keys_only(spark, sf_small):
+    from ledgerlint import config
+    from ledgerlint.operators import merge, routing
+    from ledgerlint.plans.merges import clean_additions, quarantine_additions
+    from ledgerlint.sources.tables import HELD, RAW, SETTLED, read_table
+
+    clean, held = read_table(spark, sf_small, SETTLED), read_table(spark, sf_small, HELD)
+    batch = routing.pending(read_table(spark, sf_small, RAW)).where("batch_id = 'B20240112-01'").cache()
+    rows = batch.count()
+    for adds, target in ((clean_additions, clean), (quarantine_additions, held)):
+        cut = adds(batch, target, config.DEFAULT_AS_OF, rows)
+        whole = adds(batch, target, config.DEFAULT_AS_OF)
+        assert "LeftSemi" in plan_text(cut) and "LeftSemi" not in plan_text(whole)
+        assert sorted(map(str, cut.collect())) == sorted(map(str, whole.collect()))
+    assert merge.matching_keys(clean, batch, ["trans_id"], rows).count() <= rows < clean.count()
+    assert merge.matching_keys(clean, batch, ["trans_id"], merge.SMALL_BATCH + 1).count() == clean.count()
