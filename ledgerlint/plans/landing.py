@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlint.operators import inference
+from ledgerlint.schema import LANDING_COLUMNS
 from ledgerlint.session import new_work_dir
 from ledgerlint.sources import landing
 from ledgerlint.sources.tables import LANDING, RAW, read_table
@@ -70,3 +73,41 @@ LANDING_CSV_EXPORT_SQL = """
 SELECT load_date, trans_id, trans_timestamp, acct_number, customer_id, trans_type, amount
 FROM raw_transactions
 """
+
+
+def landing_inferred_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which value types each landing field has, where they first occur, and the column type that follows.
+
+    Every line is also loaded into a table with these column types, under a fresh work folder.
+    """
+    lines = read_table(spark, tables_dir, LANDING)
+    place = [F.col("file_name").alias("first_file"), F.col("line_no").alias("first_line")]
+    found = f"{new_work_dir(spark, 'inferred-types')}/value_types"
+    inference.infer_types(lines, LANDING_COLUMNS, place).coalesce(1).write.parquet(found)
+    types = spark.read.parquet(found)
+    typed = inference.with_types(lines, inference.column_types(types))
+    typed.write.parquet(f"{new_work_dir(spark, 'inferred-types')}/landing_lines")
+    return types
+
+
+_FIELDS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS v, file_name, line_no FROM landing_rows" for c in LANDING_COLUMNS
+)
+
+LANDING_INFERRED_TYPES_SQL = f"""
+WITH fields AS ({_FIELDS_SQL}),
+typed AS (
+  SELECT *, CASE WHEN coalesce(v, '') = '' THEN 'empty'
+                 WHEN regexp_full_match(v, '-?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL THEN 'bigint'
+                 WHEN regexp_full_match(v, '-?[0-9]+([.][0-9]+)?|NaN') THEN 'double'
+                 WHEN regexp_full_match(v, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,6}})?')
+                      AND TRY_CAST(v AS TIMESTAMP) IS NOT NULL THEN 'timestamp'
+                 ELSE 'string' END AS value_type
+  FROM fields
+),
+kinds AS (SELECT column_name, list_sort(list(DISTINCT value_type)) AS k FROM typed WHERE value_type <> 'empty' GROUP BY 1)
+SELECT column_name, value_type, count(*) AS value_count,
+       min_by(file_name, (file_name, line_no)) AS first_file, min_by(line_no, (file_name, line_no)) AS first_line,
+       any_value(CASE WHEN len(k) = 1 THEN k[1] WHEN k = ['bigint', 'double'] THEN 'double' ELSE 'string' END) AS column_type
+FROM typed LEFT JOIN kinds USING (column_name) GROUP BY column_name, value_type
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlint.functions import parsing
+from ledgerlint.operators import inference
 from ledgerlint.schema import LANDING_COLUMNS, LANDING_TYPED_SCHEMA
 from ledgerlint.sources.sinks import MAX_RECORDS_PER_FILE
 
@@ -76,14 +77,19 @@ def parse_errors(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
     """Landing CSV files with a header, typed by the same strict layouts as stored landing lines.
 
+    With ``infer``, each column instead gets the narrowest type that holds every value of
+    all files (see :mod:`ledgerlint.operators.inference`), which takes one more pass.
+
     A field that does not fit its type becomes NULL, and the line's fields are
     kept in ``_corrupt_record``.
     """
     reader = spark.read.option("header", True).option("recursiveFileLookup", True).options(**CSV_READ_OPTIONS)
     rows = reader.schema(TEXT_FIELDS_SCHEMA).csv(path)
+    if infer:
+        return inference.with_types(rows, inference.column_types(inference.infer_types(rows, LANDING_COLUMNS, ["trans_id"])))
     rows = rows.select(F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("long").alias("line_no"), "*")
     rows = rows.withColumn("_line", F.to_csv(F.struct(*LANDING_COLUMNS)))
     typed = parse_lines(rows, keep=["_line"])
