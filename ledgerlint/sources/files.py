@@ -1,4 +1,4 @@
-"""Moving files on the session's file system."""
+"""Moving and listing files on the session's file system."""
 
 from __future__ import annotations
 
@@ -24,3 +24,15 @@ def move_file(spark: SparkSession, source: str, target: str) -> bool:
     if not fs.rename(old, new):
         raise OSError(f"could not move {source} to {target}")
     return True
+
+
+def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the sub-folders that a completed write left in ``folder``, in order."""
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [entry.getPath().getName() for entry in fs.listStatus(path)]
+    done = [n for n in names if fs.exists(sc._jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}/_SUCCESS"))]
+    return sorted(done)

@@ -6,6 +6,11 @@ with the same id and the same input after a restart, so a replay rewrites its
 own output instead of adding to it: together with the checkpoint this gives
 exactly-once results.  Reads of earlier output leave the current micro-batch's
 partition out.
+
+Many small outputs can be merged into a generation: one table that stands for all
+micro-batches up to a certain one.  Readers take the newest complete generation and the
+micro-batches after it, so they switch to a new one at once, and a stop while
+one is written changes nothing.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgerlint.sources.files import finished_outputs
 from ledgerlint.sources.tables import path_exists
 
 EPOCH = "epoch"
@@ -42,6 +48,30 @@ def read_epochs(
     return df if before is None else df.filter(F.col(EPOCH) < before)
 
 
+def read_merged(
+    spark: SparkSession, path: str, schema: T.StructType
+) -> tuple[DataFrame | None, DataFrame | None, int | None]:
+    """The newest generation, the output of all micro-batches after it, and the last of these.
+
+    Each is None if there is none.
+    """
+    generations = finished_outputs(spark, f"{path}-generations")
+    merged, done = None, -1
+    if generations:
+        merged, done = spark.read.schema(schema).parquet(f"{path}-generations/{generations[-1]}"), int(generations[-1])
+    later = read_epochs(spark, path, schema).filter(F.col(EPOCH) > done)
+    last = later.agg(F.max(EPOCH)).first()[0]
+    return merged, None if last is None else later.drop(EPOCH), last
+
+
+def write_generation(df: DataFrame, path: str, last_epoch: int) -> None:
+    """Stores ``df`` as what all micro-batches up to ``last_epoch`` come to.
+
+    Outputs that it stands for stay on disk; readers no longer use them.
+    """
+    df.write.mode("overwrite").parquet(f"{path}-generations/{last_epoch:012d}")
+
+
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
     """``availableNow`` (default: process what is there, then stop), ``once``, or a processing interval."""
     if trigger in (None, "availableNow"):

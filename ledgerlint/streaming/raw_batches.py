@@ -5,6 +5,9 @@ The merge streams store each micro-batch's candidate rows with their
 earliest batch that has a row for it.  So the result does not depend on how
 files are grouped into micro-batches or in which order they arrive, and a batch
 may be spread over several files.
+
+:func:`compact_clean` and :func:`compact_quarantine` store that choice for all
+micro-batches so far.  Later reads then decide anew only for ids that occur again.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from ledgerlint import config
 from ledgerlint.functions.rules import transaction_rules
 from ledgerlint.operators import dedup, merge, metrics, routing
 from ledgerlint.schema import HELD_COLUMNS, HELD_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, TXN_COLUMNS
-from ledgerlint.streaming.common import EPOCH, read_epochs, with_trigger, write_epoch
+from ledgerlint.streaming.common import EPOCH, read_epochs, read_merged, with_trigger, write_epoch, write_generation
 
 
 # Files read per micro-batch by default, so a first start over a large backlog
@@ -65,12 +68,34 @@ def start_clean_merge(
     )
 
 
+def added_to_clean(spark: SparkSession, out_dir: str, base_clean: DataFrame | None) -> tuple[DataFrame, int | None]:
+    """Per id new to the base table, the latest valid row of the first batch that has one.
+
+    Also gives the last micro-batch not yet compacted.
+    """
+    known, later, last = read_merged(spark, out_dir, HELD_SCHEMA)
+    if later is None:
+        return (spark.createDataFrame([], HELD_SCHEMA) if known is None else known), None
+    later = dedup.first_step_latest(later, "batch_id")
+    later = later if base_clean is None else merge.new_rows(later, base_clean)
+    if known is None:
+        return later, last
+    ids = later.select("trans_id")
+    again = known.join(ids, "trans_id", "left_semi").unionByName(later)
+    return known.join(ids, "trans_id", "left_anti").unionByName(dedup.first_step_latest(again, "batch_id")), last
+
+
 def clean_table(spark: SparkSession, out_dir: str, base_clean: DataFrame | None) -> DataFrame:
     """The base table plus, per id new to it, the latest valid row of the first batch that has one."""
-    added = dedup.first_step_latest(read_epochs(spark, out_dir, HELD_SCHEMA), "batch_id")
-    if base_clean is None:
-        return added.select(*TXN_COLUMNS)
-    return base_clean.select(*TXN_COLUMNS).unionByName(merge.new_rows(added, base_clean).select(*TXN_COLUMNS))
+    added = added_to_clean(spark, out_dir, base_clean)[0].select(*TXN_COLUMNS)
+    return added if base_clean is None else base_clean.select(*TXN_COLUMNS).unionByName(added)
+
+
+def compact_clean(spark: SparkSession, out_dir: str, base_clean: DataFrame | None) -> None:
+    """Stores the rows added so far as one generation; readers must use the same base table."""
+    added, last = added_to_clean(spark, out_dir, base_clean)
+    if last is not None:
+        write_generation(added.select(*HELD_COLUMNS), out_dir, last)
 
 
 def start_quarantine_merge(
@@ -88,11 +113,35 @@ def start_quarantine_merge(
     return start_candidates(rows, lambda batch: routing.invalid_rows(batch, rules), out_dir, checkpoint, trigger)
 
 
+def added_to_quarantine(
+    spark: SparkSession, out_dir: str, base_held: DataFrame | None = None
+) -> tuple[DataFrame, int | None]:
+    """Rows that insert-only merges, batch by batch, append to ``base_held``, and the last micro-batch not yet compacted."""
+    known, later, last = read_merged(spark, out_dir, HELD_SCHEMA)
+    if later is None:
+        return (spark.createDataFrame([], HELD_SCHEMA) if known is None else known), None
+    held = spark.createDataFrame([], HELD_SCHEMA) if base_held is None else base_held
+    if known is None:
+        return merge.first_step_new_rows(later.select(*HELD_COLUMNS).distinct(), held, "batch_id"), last
+    # Copies of rows without an id that are known already are dropped; ids that occur again are decided anew.
+    nameless = known.where("trans_id IS NULL").select("src_row_id")
+    later = later.join(nameless, "src_row_id", "left_anti")
+    ids = later.select("trans_id").distinct()
+    again = known.join(ids, "trans_id", "left_semi").unionByName(later).select(*HELD_COLUMNS).distinct()
+    decided = merge.first_step_new_rows(again, held, "batch_id")
+    return known.join(ids, "trans_id", "left_anti").unionByName(decided), last
+
+
 def appended_quarantine(spark: SparkSession, out_dir: str, base_held: DataFrame | None = None) -> DataFrame:
     """Rows that insert-only merges, batch by batch, append to the quarantine ``base_held``."""
-    held = spark.createDataFrame([], HELD_SCHEMA) if base_held is None else base_held
-    candidates = read_epochs(spark, out_dir, HELD_SCHEMA).select(*HELD_COLUMNS).distinct()
-    return merge.first_step_new_rows(candidates, held, "batch_id").select(*HELD_COLUMNS)
+    return added_to_quarantine(spark, out_dir, base_held)[0].select(*HELD_COLUMNS)
+
+
+def compact_quarantine(spark: SparkSession, out_dir: str, base_held: DataFrame | None = None) -> None:
+    """Stores the rows appended so far as one generation; readers must use the same base table."""
+    added, last = added_to_quarantine(spark, out_dir, base_held)
+    if last is not None:
+        write_generation(added.select(*HELD_COLUMNS), out_dir, last)
 
 
 HEALTH_COUNT_SCHEMA = T.StructType(

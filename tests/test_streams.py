@@ -9,7 +9,7 @@ import pytest
 
 from ledgerlint.functions.rules import transaction_rules
 from ledgerlint.operators import metrics
-from ledgerlint.schema import RAW_SCHEMA
+from ledgerlint.schema import HELD_COLUMNS, RAW_SCHEMA
 from ledgerlint.sources.files import move_file
 from ledgerlint.streaming import landing_files, raw_batches
 from tests.edge_rows import raw_row
@@ -130,6 +130,42 @@ def test_grouping_and_order_of_files_do_not_matter(spark):
         assert sorted(r.src_row_id for r in held) == sorted(want_held)
 
 
+@pytest.mark.parametrize("turned", [False, True])
+def test_compaction_changes_no_result(spark, turned):
+    root = _tmp()
+    settled = spark.createDataFrame([raw_row(70, "B", "2023-12-01 10:00:00", "DEBIT", "1.00")], RAW_SCHEMA).select(*HELD_COLUMNS)
+    nothing = settled.where("false")
+    streams = [
+        ("clean", raw_batches.start_clean_merge, raw_batches.compact_clean, raw_batches.clean_table),
+        ("held", raw_batches.start_quarantine_merge, raw_batches.compact_quarantine, raw_batches.appended_quarantine),
+    ]
+
+    def rows(read, out, base):
+        return sorted(str(r) for r in read(spark, out, base).collect())
+
+    for half in (0, 1):  # every batch comes in two files; the second round brings known ids again
+        for b in sorted(BATCHES, reverse=turned):
+            part = spark.createDataFrame([raw_row(*r, batch_id=b) for r in BATCHES[b][half::2] + BATCHES[b][:1]], RAW_SCHEMA)
+            part.drop("batch_id").coalesce(1).write.mode("append").parquet(f"{root}/raw/batch_id={b}")
+        for name, start, compact, read in streams:
+            for kind in ("plain", "merged"):
+                out = f"{root}/{name}-{kind}"
+                start(spark, f"{root}/raw", out, f"{out}-ckpt", as_of=AS_OF, max_files_per_trigger=1).awaitTermination()
+            base = settled if name == "clean" else nothing
+            want = rows(read, f"{root}/{name}-plain", base)
+            assert rows(read, out, base) == want
+            # a compaction that stops while it writes leaves no mark of success
+            os.makedirs(f"{out}-generations/000000000999")
+            compact(spark, out, base)
+            assert rows(read, out, base) == want
+            assert not any(step in _plan(read(spark, out, base)) for step in ("Window", "Join"))
+            os.rmdir(f"{out}-generations/000000000999")
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_replayed_micro_batch_writes_once(spark):
     root = _tmp()
     src, out, ckpt = f"{root}/raw", f"{root}/clean", f"{root}/ckpt"
