@@ -1,6 +1,7 @@
 """Tokens against the libraries that define them, and packing without gaps."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import tiktoken
@@ -61,3 +62,23 @@ def test_packing_fills_sequences_without_gaps(spark):
             at += length
         assert at <= 512
     assert len(by_sequence) <= 1.02 * best_fit_decreasing([r.length for r in got], 512)
+
+
+def test_every_piece_goes_where_the_squares_are_smallest():
+    rng = np.random.default_rng(7)
+    for capacity in (12, 40):
+        sizes = rng.integers(1, capacity + 1, 300)
+        sequence, offset = packing.pack_lengths(sizes, capacity)
+        filled: dict[int, int] = {}
+
+        def squares(number, size):
+            """Sum of squares after placing ``size`` there, with the preference among near ties."""
+            after = {**filled, number: filled.get(number, 0) + size}
+            gaps = Counter(capacity - f for f in after.values() if f < capacity)
+            return sum(n * n for n in gaps.values()) - (after[number] == capacity and number in filled) + (number not in filled and size < capacity)
+
+        for size, number, at in zip(sizes.tolist(), sequence.tolist(), offset.tolist()):
+            assert at == filled.get(number, 0)
+            options = [n for n, f in filled.items() if f + size <= capacity] + [len(filled)]
+            assert squares(number, size) == min(squares(n, size) for n in options)
+            filled[number] = at + size
