@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlint.llm.pieces import WORD_PIECES, PieceEncoder, strings
 from ledgerlint.llm.tables import documents, written
+from ledgerlint.llm.word_tokens import WordEncoder
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -27,17 +27,17 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Pieces packed together.  Each group leaves a few sequences unfilled, about one in a thousand.
 GROUP_PIECES = 20_000
 
-ENCODERS: dict[int, PieceEncoder] = {}
+ENCODERS: dict[int, WordEncoder] = {}
 
 
-def encoder_of(spec: str) -> PieceEncoder:
+def encoder_of(spec: str) -> WordEncoder:
     """One encoder for each process and tokenizer."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a process on every core
     key = hash(spec)
     if key not in ENCODERS:
         tokenizer = Tokenizer.from_str(spec)
         tokenizer.encode_special_tokens = True  # in a text they are ordinary text
-        ENCODERS[key] = PieceEncoder(tokenizer, WORD_PIECES)
+        ENCODERS[key] = WordEncoder(tokenizer)
     return ENCODERS[key]
 
 
@@ -48,7 +48,7 @@ def cut_pieces(
     end = np.array([end_id], "<u4").tobytes()
     for batch in batches:
         owner, piece, start, length, check, kept = [], [], [], [], [], []
-        for row, ids in enumerate(encoder_of(spec).encode(strings(batch["text"]))):
+        for row, ids in enumerate(encoder_of(spec).encode(batch["text"])):
             ids += end
             for number, at in enumerate(range(0, len(ids), 4 * capacity)):
                 part = ids[at : at + 4 * capacity]

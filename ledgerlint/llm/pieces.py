@@ -8,7 +8,6 @@ Texts are cut there, and the ids of each piece are remembered.
 from __future__ import annotations
 
 import re
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +18,9 @@ WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
 PLAIN = "A-Za-z0-9À-ÖØ-öø-ÿ"
 MORE = rf"(?:(?<![{PLAIN}])[.,][^{WHITE_SPACE}.,]*)*"
 WORD_PIECE = rf"[^{WHITE_SPACE}.,]+{MORE}|[.,][^{WHITE_SPACE}.,]*{MORE}"
-WORD_PIECES = re.compile(WORD_PIECE)
 SPACED_PIECES = re.compile(rf"[{WHITE_SPACE}]*(?:{WORD_PIECE})|[{WHITE_SPACE}]+")
 
-CACHED_PIECES = 800_000
+CACHED_PIECES = 400_000
 STEP_CHARS = 1 << 21
 
 
@@ -41,8 +39,8 @@ class PieceEncoder:
                 step.append(self.pieces.findall(texts[at]))
                 size += len(texts[at])
                 at += 1
-            if len(self.known) > CACHED_PIECES:  # common pieces are met early, so the first ones stay
-                self.known = dict(islice(self.known.items(), CACHED_PIECES // 2))
+            if len(self.known) > CACHED_PIECES:
+                self.known = {}
             new = list({p for pieces in step for p in pieces if p not in self.known})
             for low in range(0, len(new), 10_000):
                 part = new[low : low + 10_000]

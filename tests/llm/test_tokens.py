@@ -4,6 +4,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -82,3 +83,17 @@ def test_every_piece_goes_where_the_squares_are_smallest():
             options = [n for n, f in filled.items() if f + size <= capacity] + [len(filled)]
             assert squares(number, size) == min(squares(n, size) for n in options)
             filled[number] = at + size
+
+
+def test_word_ids_of_random_texts_equal_the_tokenizer():
+    rng = np.random.default_rng(8)
+    signs = [*"aZ9éß.,'- \n\t", "\u00a0", "\u3000", "中", "e\u0301", "'s", "😀", "<|endoftext|>", "Σ", "İ", "\x1c", "½"]
+    texts = ["".join(rng.choice(signs, rng.integers(0, 30))) for _ in range(4000)] + [None, "", "a.b,c" * 3000]
+    with open(os.path.join(FOLDER, packing.TOKENIZER_FILE), encoding="utf-8") as file:
+        encoder = packing.encoder_of(file.read())
+    for _ in range(2):
+        got = encoder.encode(pa.array(texts))
+        want = encoder.tokenizer.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)
+        assert [np.frombuffer(g, "<u4").tolist() for g in got] == [w.ids for w in want]
+    encoder.forget()
+    assert encoder.encode(pa.array([], pa.string())) == []
