@@ -28,7 +28,7 @@ from pyspark.sql.functions import arrow_udf
 
 from ledgerlint.llm.repeats import spread
 from ledgerlint.llm.similar import nested
-from ledgerlint.llm.tables import documents, written
+from ledgerlint.llm.tables import documents, written_last
 from ledgerlint.llm.words import IS_SPACE, Words, hash_bytes, mix, text_slices
 
 CONTEXT_BYTES = 5
@@ -280,10 +280,10 @@ def part_chances(texts: DataFrame, context: int) -> DataFrame:
     schema = "context int, gram long, n long"
     total = F.sum("n").alias("n")
     found = texts.mapInArrow(lambda b: count_grams(b, context), f"part int, {schema}")
-    found = written(found.groupBy("part", "context", "gram").agg(total), "part-grams")
+    found = written_last(found.groupBy("part", "context", "gram").agg(total), "part-grams")
     longest = found.groupBy("context", "gram").agg(total)
     grams = longest.mapInArrow(shorten_grams, f"{schema}, asked boolean").groupBy("context", "gram")
-    grams = written(grams.agg(total, F.max("asked").alias("asked")), "byte-contexts")
+    grams = written_last(grams.agg(total, F.max("asked").alias("asked")), "byte-contexts")
 
     contexts = grams.where("n > 0").groupBy("context", F.shiftrightunsigned("gram", 8).alias("before"))
     contexts = contexts.agg(F.count("*").alias("seen"), F.sum("n").alias("total"), F.count_if(F.col("n") == 1).alias("once"))
@@ -358,17 +358,17 @@ def score_texts(
     parts = math.ceil(size / PART_BYTES) or 1
     # A part may span partitions: each more part repeats the common contexts.
     part = (F.spark_partition_id() % parts).cast("int").alias("part")
-    rows = written(rows.repartition(parts, "at").select("*", part), "text-parts")
+    rows = written_last(rows.repartition(parts, "at").select("*", part), "text-parts")
     texts = rows.select("part", "learn", "text")
     counted = texts.mapInArrow(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     ends = texts.agg(F.lit(END).alias("word"), F.count_if("learn").alias("n"))
-    words = written(counted.union(ends), "word-counts")
+    words = written_last(counted.union(ends), "word-counts")
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     every, log_all = totals[0], np.log10(totals[0] + totals[1] + 1)
 
     name = arrow_udf(hash_words, "long")
     base = F.log10(F.col("n") + 1) - F.lit(float(log_all))
-    counts = written(words.select("word", name("word").alias("hash"), "n", base.alias("base")), "word-scores")
+    counts = written_last(words.select("word", name("word").alias("hash"), "n", base.alias("base")), "word-scores")
     end = counts.where(F.col("word") == F.lit(END)).first()
 
     top = counts.orderBy(F.desc("n"), "hash").limit(COMMON_WORDS).select("hash", "n", "base").toArrow()
@@ -382,7 +382,7 @@ def score_texts(
 
     known = part_chances(texts, context).groupBy("part")
     sums = rows.select("part", "at", "text").groupBy("part").cogroup(known)
-    sums = written(sums.applyInArrow(sum_up, SUMMARY), "text-sums")
+    sums = written_last(sums.applyInArrow(sum_up, SUMMARY), "text-sums")
     rest = sums.select("at", F.explode("sum.others").alias("hash")).join(counts.select("hash", "n", "base"), "hash")
     rest = rest.groupBy("at").agg(F.count_if(F.col("n") > 0).alias("known"), F.sum("base").alias("base"))
     zero = F.lit(0)

@@ -38,6 +38,17 @@ def written(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def written_last(frame: DataFrame, label: str) -> DataFrame:
+    """As :func:`written`, for steps that shuffle much: their shuffle files go before the next step starts.
+
+    Spark deletes the files of a finished shuffle once the driver's garbage collector has
+    met what is left of its plan, which can otherwise take until long after.
+    """
+    done = written(frame, label)
+    frame.sparkSession.sparkContext._jvm.System.gc()
+    return done
+
+
 def row_keys(id_col: str, text_col: str) -> list[Column]:
     """Two hashes (96 bits) that name a row by its id and text, NULLs included.
 
