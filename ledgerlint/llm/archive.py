@@ -9,6 +9,8 @@ the two tables gives back every record.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from ledgerlint.sources.tables import read_table
 PLAIN_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 LINE = "\r\n"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def sha1_base32(payload: Column) -> Column:
@@ -44,8 +47,9 @@ def write_archive(
     url_col: str = "url",
     payload_col: str = "html",
     least_bytes: int = 0,
+    archived_at: dt.datetime | None = None,
 ) -> None:
-    """Writes one record per row of ``pages`` to ``folder``.
+    """Writes one record per row of ``pages`` to ``folder``, dated ``archived_at`` (UTC; default: now).
 
     Payloads below ``least_bytes`` are never revisits.  A NULL payload is empty.
     Rows repeated whole give equal records, all of the same type; rows without
@@ -61,12 +65,15 @@ def write_archive(
     facts = facts.join(first, "digest")
     revisit = (F.col("length") >= least_bytes) & ~F.col("id").eqNullSafe(F.col("first_id"))
     kind = F.when(revisit, "revisit").otherwise("response")
+    date = f"{archived_at or dt.datetime.now(dt.UTC):%Y-%m-%dT%H:%M:%SZ}"
     header = F.concat(
         F.lit(f"WARC/1.1{LINE}"),
         header_line("WARC-Type", kind),
         header_line("WARC-Record-ID", record_urn(F.col("id"))),
+        header_line("WARC-Date", F.lit(date)),
         header_line("WARC-Target-URI", F.col("url")),
         header_line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
+        header_line("WARC-Profile", F.when(revisit, SAME_PAYLOAD)),
         header_line("WARC-Refers-To", F.when(revisit, record_urn(F.col("first_id")))),
         header_line("Content-Type", F.lit("text/html; charset=utf-8")),
         header_line("Content-Length", F.when(revisit, 0).otherwise(F.col("length"))),
@@ -104,7 +111,8 @@ def restore_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def warc_bytes(header: Column, payload: Column) -> Column:
     """A record as it stands in a WARC file; a revisit has no block of its own."""
-    block = F.when(F.contains(header, F.lit("WARC-Type: revisit")), F.lit(b"")).otherwise(payload)
+    revisit = F.contains(header, F.lit(f"{LINE}WARC-Type: revisit{LINE}"))
+    block = F.when(revisit, F.lit(b"")).otherwise(payload)
     return F.concat(header.cast("binary"), F.lit(LINE.encode()), block, F.lit((LINE * 2).encode()))
 
 

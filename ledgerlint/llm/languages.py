@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from ledgerlint.llm.tables import documents, written
+from ledgerlint.llm.tables import documents, unused_name, written
 from ledgerlint.llm.words import text_slices
 
 FEATURES = 4096
@@ -114,13 +114,17 @@ class Centroids:
 
 
 def learn_languages(labelled: DataFrame, id_col: str, text_col: str, lang_col: str) -> Centroids:
-    """Fits centroids on up to ``SAMPLE_TEXTS`` texts per language, chosen by a hash of their ids."""
+    """Fits centroids on up to ``SAMPLE_TEXTS`` texts per language, chosen by a hash of their ids.
+
+    An id counts once per language, with the least of its texts, however often it is stored.
+    """
     ids = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    ids = ids.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("order"))
+    ids = ids.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("order")).distinct()
     ranked = ids.selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY order, id) AS place")
     chosen = ranked.where(F.col("place") <= SAMPLE_TEXTS).select("id", "lang", "order")
     texts = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    sample = written(texts.where("text is not null").join(F.broadcast(chosen), ["id", "lang"]), "language-sample")
+    sample = texts.where("text is not null").join(F.broadcast(chosen), ["id", "lang"])
+    sample = written(sample.groupBy("id", "lang", "order").agg(F.min("text").alias("text")), "language-sample")
     held = sample.groupBy("lang").applyInArrow(texts_holding, "n long, held array<double>").toArrow()
     total = sum(held["n"].to_pylist())
     rarity = np.log((1 + total) / (1 + np.sum(held["held"].to_pylist() or np.zeros((1, FEATURES)), axis=0)))
@@ -134,19 +138,20 @@ def identify_languages(docs: DataFrame, model: Centroids, text_col: str = "text"
     """Adds ``lang_pred``, ``score`` (the cosine, 0 to 1) and ``rejected``; columns of these names are replaced.
 
     A NULL text or one without a letter is ``und``, scores 0 and is rejected, as
-    is every text when nothing was learned.
+    is every text when nothing was learned.  Of languages that are equally near, the first by name counts.
     """
     known = docs.sparkSession.sparkContext.broadcast(model)
     predict = arrow_udf(lambda texts: known.value.predict(texts), "lang string, score double, rejected boolean")
     lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    done = docs.withColumns({"_found": predict(text_col), "_lettered": lettered})
+    found, has_letter = unused_name(docs, "_found"), unused_name(docs, "_lettered")
+    done = docs.withColumns({found: predict(text_col), has_letter: lettered})
     return done.withColumns(
         {
-            "lang_pred": F.when(F.col("_lettered"), F.col("_found.lang")).otherwise(UNKNOWN),
-            "score": F.when(F.col("_lettered"), F.col("_found.score")).otherwise(0.0),
-            "rejected": ~F.col("_lettered") | F.col("_found.rejected"),
+            "lang_pred": F.when(F.col(has_letter), F.col(found)["lang"]).otherwise(UNKNOWN),
+            "score": F.when(F.col(has_letter), F.col(found)["score"]).otherwise(0.0),
+            "rejected": ~F.col(has_letter) | F.col(found)["rejected"],
         }
-    ).drop("_found", "_lettered")
+    ).drop(found, has_letter)
 
 
 def is_held_out(ident: Column, parts: int, part: int) -> Column:

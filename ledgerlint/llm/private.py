@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from ledgerlint.llm.pieces import strings
-from ledgerlint.llm.tables import documents
+from ledgerlint.llm.tables import documents, unused_name
 
 KINDS = ("email", "ip", "card", "phone")
 LONGEST = 16
@@ -285,18 +285,30 @@ SPANS = "array<struct<kind: string, start: int, end: int>>"
 SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
+def kinds_nearby(texts: pa.Array) -> pa.Array:
+    """The surroundings of digits and at signs in each text, with the kind of the first span there or -1."""
+    found = []
+    for text in strings(texts):
+        stretches = [text[a:b] for a, b in surroundings(text)]
+        found.append([{"kind": next((s[0] for s in pattern_spans(near)), -1), "near": near} for near in stretches])
+    return pa.array(found, pa.list_(pa.struct([("kind", pa.int32()), ("near", pa.string())])))
+
+
 def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Adds ``base_spans``, found by the patterns, and ``spans``, which has the field's as well.
 
     Places count characters from 0, the end exclusive; spans are in order of
     kind and place.  Columns of these names are replaced.  A NULL or empty text
-    has none.  Without any example to learn from, both columns are equal.
+    has none.  The field learns from equally many stretches of text with each kind and with none,
+    ``SAMPLE_WINDOWS`` at most, so that rare kinds have examples too.  Without any
+    example, both columns are equal.
     """
     ids = docs.select(F.col(id_col).alias("id")).where("id is not null").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCUMENTS)
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9]{2}|@"))
-    near = arrow_udf(lambda t: pa.array([[s[a:b] for a, b in surroundings(s)] for s in strings(t)]), "array<string>")
-    rows = sample.join(F.broadcast(ids.distinct()), "id").select("id", F.explode(near("text")).alias("near"))
-    rows = rows.orderBy(F.xxhash64("id", "near"), "near").limit(SAMPLE_WINDOWS).collect()
+    near = arrow_udf(kinds_nearby, "array<struct<kind: int, near: string>>")
+    rows = sample.join(F.broadcast(ids.distinct()), "id").select(F.explode(near("text")).alias("at")).select("at.*").distinct()
+    ranked = rows.selectExpr("*", "row_number() OVER (PARTITION BY kind ORDER BY xxhash64(near), near) AS place")
+    rows = ranked.where(F.col("place") <= SAMPLE_WINDOWS // (len(KINDS) + 1)).orderBy("place", "kind").collect()
     field = docs.sparkSession.sparkContext.broadcast(train_field([r["near"] for r in rows]))
 
     def find(texts: pa.Array) -> pa.Array:
@@ -306,8 +318,9 @@ def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         ]
         return pa.StructArray.from_arrays(named, names=["base", "every"])
 
-    found = docs.withColumn("_found", arrow_udf(find, f"struct<base: {SPANS}, every: {SPANS}>")(text_col))
-    return found.withColumns({"base_spans": F.col("_found.base"), "spans": F.col("_found.every")}).drop("_found")
+    name = unused_name(docs, "_found")
+    found = docs.withColumn(name, arrow_udf(find, f"struct<base: {SPANS}, every: {SPANS}>")(text_col))
+    return found.withColumns({"base_spans": F.col(name)["base"], "spans": F.col(name)["every"]}).drop(name)
 
 
 def mask_private(found: DataFrame, text_col: str = "text") -> DataFrame:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlint.llm.tables import documents, written
+from ledgerlint.llm.tables import documents, unused_name, written
 from ledgerlint.sources.tables import read_table
 
 # Labelled documents to learn from, at most; chosen by a hash of their ids.
@@ -28,8 +28,6 @@ LEAST_PRECISION = 0.97
 LEAST_COVERED = 10
 
 SPACES = r"[\x09-\x0D\x20]+"
-# A window's place stands in the low bits of a number whose high bits are its hash.
-PLACE_BITS = 22
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines")
 FEATURES = {
     "n_words": "n_words",
@@ -53,31 +51,34 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     count = lambda pattern: F.length(F.regexp_replace(text, pattern, "")).cast("long")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x09-\x0D\x20]"))
+    words, windows, again = (unused_name(docs, name) for name in ("_words", "_windows", "_again"))
+    kept_lines = unused_name(docs, "_lines")
     first = docs.withColumns(
         {
-            "_words": F.array_remove(F.split(text, SPACES), ""),
-            "_lines": lines,
+            words: F.array_remove(F.split(text, SPACES), ""),
+            kept_lines: lines,
             "word_chars": count(SPACES),
             "n_symbols": count(r"[^#*$%&|<>]+"),
             "n_capitals": count("[^A-Z]+"),
         }
     )
-    window = f"""transform(slice(_words, 1, greatest(size(_words) - 2, 0)), (word, i) ->
-        shiftleft(xxhash64(word, get(_words, i + 1), get(_words, i + 2)), {PLACE_BITS}) + i)"""
-    second = first.withColumn("_windows", F.expr(f"sort_array({window})"))
-    same = "shiftright(x, {0}) = shiftright(get(_windows, i {1} 1), {0})"
-    again = f"filter(_windows, (x, i) -> {same.format(PLACE_BITS, '-')} or {same.format(PLACE_BITS, '+')})"
-    third = second.withColumn("_again", F.expr(f"sort_array(transform({again}, x -> x & {(1 << PLACE_BITS) - 1}))"))
-    covered = """aggregate(zip_with(_again, slice(_again, 2, greatest(size(_again), 1)),
+    # Windows in order of their hash: repeated ones stand side by side, each with its place in the text.
+    window = f"""transform(slice({words}, 1, greatest(size({words}) - 2, 0)), (word, i) ->
+        struct(xxhash64(word, get({words}, i + 1), get({words}, i + 2)) AS hash, i AS place))"""
+    second = first.withColumn(windows, F.expr(f"sort_array({window})"))
+    same = f"x.hash = get({windows}, i - 1).hash OR x.hash = get({windows}, i + 1).hash"
+    places = f"transform(filter({windows}, (x, i) -> {same}), x -> bigint(x.place))"
+    third = second.withColumn(again, F.expr(f"sort_array({places})"))
+    covered = f"""aggregate(zip_with({again}, slice({again}, 2, greatest(size({again}), 1)),
         (a, b) -> coalesce(least(b - a, 3L), 3L)), 0L, (total, x) -> total + x)"""
     return third.withColumns(
         {
-            "n_words": F.size("_words").cast("long"),
-            "n_lines": F.size("_lines").cast("long"),
-            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+            "n_words": F.size(words).cast("long"),
+            "n_lines": F.size(kept_lines).cast("long"),
+            "n_dup_lines": (F.size(kept_lines) - F.size(F.array_distinct(kept_lines))).cast("long"),
             "n_repeat_words": F.expr(covered),
         }
-    ).drop("_words", "_lines", "_windows", "_again")
+    ).drop(words, kept_lines, windows, again)
 
 
 @dataclass(frozen=True)
@@ -170,10 +171,15 @@ def verdict(rules: list[Rule]) -> Column:
 
 
 def learn_from_labels(docs: DataFrame, labels: DataFrame) -> list[Rule]:
-    """Learns from documents labelled with ``quality`` 0 (poor) or 1, joined by ``doc_id``."""
-    sample = labels.where("doc_id is not null and quality is not null").select("doc_id", (F.col("quality") == 0).alias("poor"))
-    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id", "poor").limit(SAMPLE_LABELS)
-    known = text_statistics(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+    """Learns from documents labelled with ``quality`` 0 (poor) or 1, joined by ``doc_id``.
+
+    An id counts once, however often it is labelled or stored: as poor if any label says so,
+    and with the least of its texts.
+    """
+    known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id")
+    sample = known.agg((F.min("quality") == 0).alias("poor")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_LABELS)
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    known = text_statistics(texts.groupBy("doc_id", "poor").agg(F.min("text").alias("text")))
     prune = (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0).alias("prune")
     return learn_rules(written(known.select("poor", prune, *STATISTICS), "labelled-statistics"))
 

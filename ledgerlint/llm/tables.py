@@ -49,6 +49,14 @@ def written_last(frame: DataFrame, label: str) -> DataFrame:
     return done
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``frame`` has it."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def row_keys(id_col: str, text_col: str) -> list[Column]:
     """Two hashes (96 bits) that name a row by its id and text, NULLs included.
 
