@@ -300,7 +300,7 @@ def part_chances(texts: DataFrame, context: int) -> DataFrame:
     chances = searched.applyInArrow(
         lambda rows: gram_chances(rows, *short.value, context), "context int, gram long, chance double"
     )
-    return found.drop("n").join(chances, ["context", "gram"])
+    return written_last(found.drop("n").join(chances, ["context", "gram"]), "part-chances")
 
 
 def summarise(texts: pa.Array, chances: Chances, common: tuple[np.ndarray, ...]) -> pa.Array:

@@ -39,14 +39,17 @@ def written(frame: DataFrame, label: str) -> DataFrame:
 
 
 def written_last(frame: DataFrame, label: str) -> DataFrame:
-    """As :func:`written`, for steps that shuffle much: their shuffle files go before the next step starts.
+    """As :func:`written`, for large steps: packed tighter, and shuffle files go before the next step starts.
 
     Spark deletes the files of a finished shuffle once the driver's garbage collector has
     met what is left of its plan, which can otherwise take until long after.
     """
-    done = written(frame, label)
-    frame.sparkSession.sparkContext._jvm.System.gc()
-    return done
+    spark = frame.sparkSession
+    small_batches(spark)
+    path = f"{new_work_dir(spark, label)}/rows"
+    frame.write.option("compression", "zstd").parquet(path)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def unused_name(frame: DataFrame, name: str) -> str:
