@@ -16,9 +16,9 @@ from tokenizers import Tokenizer
 
 from ledgerlint.llm.words import IS_SPACE, hash_bytes, text_slices
 
-# Pieces remembered by a process, about 100 bytes each.
-KNOWN_PIECES = 1_500_000
-STEP_BYTES = 1 << 21
+# Pieces remembered by a process, about 130 bytes each.
+KNOWN_PIECES = 600_000
+STEP_BYTES = 1 << 20
 WORDS_AT_ONCE = 500
 
 PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
