@@ -66,6 +66,12 @@ class WordEncoder:
         self.number: dict[int, int] = {}
         self.ids, self.edges = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
+    def keep_first(self, count: int) -> None:
+        """Forgets all but the pieces met first, which are the common ones."""
+        self.number = {name: n for name, n in self.number.items() if n < count}
+        self.edges = self.edges[: count + 1].copy()
+        self.ids = self.ids[: self.edges[-1]].copy()
+
     def pieces_ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces in a row, and how many each has."""
         plain = np.array([self.closes and PLAIN_WORD.fullmatch(p) is not None for p in pieces], bool)
@@ -89,7 +95,7 @@ class WordEncoder:
         """The number of each piece among those remembered, after learning the new ones."""
         hashes, first, which = np.unique(hash_bytes(data, starts, stops), return_index=True, return_inverse=True)
         if len(self.number) + len(hashes) > KNOWN_PIECES:
-            self.forget()
+            self.keep_first(KNOWN_PIECES // 2)
         names = hashes.tolist()
         numbers = np.fromiter(map(self.number.get, names, [-1] * len(names)), np.int64, len(names))
         new = np.flatnonzero(numbers < 0)
