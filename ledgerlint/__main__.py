@@ -4,6 +4,7 @@ Subcommands:
 
 * ``table-flow``: one incremental run over pending raw rows.
 * ``file-flow``: landing lines to clean and quarantine snapshots.
+* ``landing-load``: landing files that no run has loaded yet into the clean table.
 * ``backfill``: replay the table flow day by day; resumes after a stop.
 * ``report NAME``: run one report over a tables folder and write it as Parquet.
 * ``append``: append landed raw rows to the batch-partitioned raw table, idempotently.
@@ -79,6 +80,16 @@ def build_parser() -> argparse.ArgumentParser:
     f.add_argument("--as-of")
     f.add_argument("--specs", help="expectation specs; runs the landing suite")
 
+    n = sub.add_parser("landing-load", help="new landing files into the clean table")
+    src = n.add_mutually_exclusive_group(required=True)
+    src.add_argument("--lines", help="landing lines (Parquet path)")
+    src.add_argument("--landing-csv", help="landing CSV files, as a glob such as /landing/*/*.csv")
+    n.add_argument("--state", required=True, help="folder of the table flow's state")
+    n.add_argument("--run-id", required=True)
+    n.add_argument("--as-of")
+    n.add_argument("--settled", help="existing clean table to merge into (Parquet path)")
+    n.add_argument("--specs", help="expectation specs; runs the clean suite")
+
     b = sub.add_parser("backfill", help="replay the table flow day by day")
     b.add_argument("--raw", required=True)
     b.add_argument("--state", required=True)
@@ -141,6 +152,21 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             spark, lines, file_flow.FileFlowState(args.state), args.run_id, _as_of(args.as_of), suite
         )
         print(f"{res.run_id}: {res.total_records} latest lines, {res.failed_records} failed, {res.validation_status}")
+    elif args.command == "landing-load":
+        from ledgerlint.operators import expectations as ex
+        from ledgerlint.plans import landing_load, table_flow
+        from ledgerlint.sources import landing
+
+        count = landing_load.load_landing_files(
+            spark,
+            read(args.lines) if args.lines else landing.read_lines(spark, args.landing_csv),
+            table_flow.TableFlowState(args.state),
+            args.run_id,
+            _as_of(args.as_of),
+            read(args.settled) if args.settled else None,
+            ex.specs_from_frame(read(args.specs), config.CLEAN_SUITE) if args.specs else None,
+        )
+        print(f"{args.run_id}: {count} lines loaded")
     elif args.command == "backfill":
         from ledgerlint.plans import backfill, table_flow
 

@@ -66,6 +66,14 @@ def test_file_flow_from_landing_csv_files(spark):
     assert [(r.trans_id, str(r.amount)) for r in clean] == [("1001", "4.00")]
 
 
+def test_landing_load_takes_each_file_once(spark, sf_small, capsys):
+    args = ["landing-load", "--lines", f"{sf_small}/landing_rows.parquet", "--state", tempfile.mkdtemp(prefix="cli-load-")]
+    assert main([*args, "--run-id", "r1"], spark) == 0
+    assert main([*args, "--run-id", "r2"], spark) == 0
+    lines = spark.read.parquet(f"{sf_small}/landing_rows.parquet").count()
+    assert capsys.readouterr().out.split("\n")[:2] == [f"r1: {lines} lines loaded", "r2: 0 lines loaded"]
+
+
 def test_generate_append_then_table_flow(spark, capsys):
     from ledgerlint.plans import table_flow
     from ledgerlint.sources import sinks
