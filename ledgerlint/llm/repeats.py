@@ -11,7 +11,8 @@ extends:
    whose whole extension is equal repeat as a whole.
 3. Where the places of an anchor differ, as at the ends of a shared passage,
    one place of each kind is compared window by window.
-4. Overlapping repeated windows merge into maximal repeats, which are cut out.
+4. Overlapping repeated windows merge into maximal repeats, which are cut out:
+   everywhere, or everywhere but at one place.
 
 Places are counted by grouped sums and never paired with each other, so a
 passage held by a third of the corpus costs no more than any other.
@@ -114,17 +115,25 @@ def hash_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.
             )
 
 
-def repeated_spans(docs: DataFrame, id_col: str, text_col: str, window: int, seed: int) -> DataFrame:
-    """(_key, _check, _spans) of each text with repeated passages; spans are word ranges that may overlap."""
+def repeated_spans(
+    docs: DataFrame, id_col: str, text_col: str, window: int, seed: int, keep_one: bool = False
+) -> DataFrame:
+    """(_key, _check, _spans) of each text with repeated passages; spans are word ranges that may overlap.
+
+    With ``keep_one`` no span comes from the first place of a window, by text and start.
+    """
     texts = docs.select(*row_keys(id_col, text_col), F.col(text_col).alias("text"))
     runs = texts.mapInArrow(lambda batches: find_runs(batches, window, seed), RUNS)
-    common = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written first, so that the join can split an anchor that very many texts share.
+    common = written(runs.groupBy("anchor").count().where("count > 1").select("anchor"), "common-anchors")
     shared = written(runs.join(common, "anchor"), "shared-anchors")
 
     place = F.struct("_key", "_check", "start", "windows")
     kinds = shared.groupBy("anchor", "context").agg(F.count("*").alias("places"), F.min(place).alias("place"))
     kinds = written(kinds, "anchor-contexts")
-    alike = shared.join(kinds.where("places > 1").select("anchor", "context"), ["anchor", "context"])
+    here = F.struct("_key", "_check", "start")
+    several = kinds.where("places > 1").select("anchor", "context", F.struct("place._key", "place._check", "place.start").alias("first"))
+    alike = shared.join(several, ["anchor", "context"])
 
     differing = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
     listed = (
@@ -137,8 +146,12 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, window: int, see
         texts.join(listed, ["_key", "_check"]).mapInArrow(lambda batches: hash_windows(batches, window), OPEN_WINDOWS),
         "open-windows",
     )
-    again = windows.groupBy("window").agg(F.sum("places").alias("n")).where("n > 1").select("window")
-    single = windows.where("places = 1").join(again, "window")
+    again = windows.groupBy("window").agg(F.sum("places").alias("n"), F.min(here).alias("first")).where("n > 1")
+    if keep_one:
+        alike = alike.where(here != F.col("first"))
+        single = windows.join(again, "window").where(here != F.col("first"))
+    else:
+        single = windows.where("places = 1").join(again, "window")
 
     spans = alike.select("_key", "_check", "start", (F.col("start") + F.col("windows") + (window - 1)).alias("stop"))
     spans = spans.union(single.select("_key", "_check", "start", (F.col("start") + window).alias("stop")))
@@ -179,10 +192,18 @@ def cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def remove_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW_WORDS, seed: int = SEED_WORDS
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    window: int = WINDOW_WORDS,
+    seed: int = SEED_WORDS,
+    keep_one: bool = False,
 ) -> DataFrame:
     """Cuts out of every text the passages that repeat anywhere in the corpus.
 
+    With ``keep_one`` each passage stays at one of its places, so that nothing leaves
+    the corpus altogether; rows repeated whole then count as one place.
+
     Returns the rows and columns of ``docs`` with the text shortened, and
     ``n_words`` and ``n_removed``, which replace columns of these names.  White
     space between kept words stays.  A NULL text stays NULL and has no words.
@@ -190,7 +211,7 @@ def remove_repeats(
     whole are copies like any others: each loses all its windows.
     """
     cut = arrow_udf(cut_words, CUT)
-    spans = repeated_spans(docs, id_col, text_col, window, seed)
+    spans = repeated_spans(docs, id_col, text_col, window, seed, keep_one)
     # The row stays in one column meanwhile, so that its names cannot clash with others.
     rows = docs.select(F.struct("*").alias("_row"), *row_keys(id_col, text_col)).join(spans, ["_key", "_check"], "left")
     old = F.col("_row").getField(text_col)

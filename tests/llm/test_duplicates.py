@@ -27,6 +27,21 @@ def test_repeats_equal_all_windows_compared(spark):
     assert any(0 < r[3] < r[2] for r in want)
 
 
+def test_one_copy_of_each_repeat_can_stay(spark):
+    rows = [r for r in corpus() if r[0] is not None]
+    docs = frame(spark, rows).distinct()
+    whole = {r.doc_id: words(r.text) for r in docs.collect()}
+    left = {r.doc_id: words(r.text) for r in remove_repeats(docs, keep_one=True).collect()}
+    none_left = {r.doc_id: words(r.text) for r in remove_repeats(docs).collect()}
+    shared = [i for i, w in whole.items() if sum(x.startswith("s") for x in w) == 50]  # all hold one passage
+    assert len(shared) == 12 and sorted(sum(x.startswith("s") for x in left[i]) for i in shared) == [0] * 11 + [50]
+    assert {x for w in left.values() for x in w} == {x for w in whole.values() for x in w}
+    assert all(len(none_left[i]) <= len(left[i]) <= len(whole[i]) for i in whole)
+    seen = Counter(tuple(w[i : i + WINDOW]) for w in whole.values() for i in range(len(w) - WINDOW + 1))
+    again = Counter(tuple(w[i : i + WINDOW]) for w in left.values() for i in range(len(w) - WINDOW + 1))
+    assert max(seen.values()) > 2 and max(again.values()) == 1
+
+
 def test_repeats_keep_white_space_and_nulls(spark):
     got = remove_repeats(frame(spark, [(1, "a\n\tb  c", None, None, None), (2, None, None, None, None)])).collect()
     assert {r.doc_id: r.text for r in got} == {1: "a\n\tb  c", 2: None}
