@@ -37,8 +37,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cuts out passages that several documents share; documents stay even when little is left."""
-    return with_text_of(docs, remove_repeats(docs))
+    """Leaves passages that several documents share in one of them; documents stay even when little is left."""
+    return with_text_of(docs, remove_repeats(docs, keep_one=True))
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
