@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerlint.sources.files import finished_outputs
-from ledgerlint.sources.tables import path_exists
+from ledgerlint.sources.tables import path_exists, read_or_empty
 
 EPOCH = "epoch"
 
@@ -48,6 +48,12 @@ def read_epochs(
     return df if before is None else df.filter(F.col(EPOCH) < before)
 
 
+def read_epoch(spark: SparkSession, path: str, schema: T.StructType, epoch_id: int) -> DataFrame:
+    """The output of one micro-batch; no other output is listed, however many there are."""
+    folder = f"{path}/{EPOCH}={int(epoch_id)}"
+    return read_or_empty(spark, folder, schema)
+
+
 def read_merged(
     spark: SparkSession, path: str, schema: T.StructType
 ) -> tuple[DataFrame | None, DataFrame | None, int | None]:

@@ -34,8 +34,8 @@ from ledgerlint.functions.rules import transaction_rules
 from ledgerlint.operators import dedup
 from ledgerlint.schema import LANDING_COLUMNS, LANDING_TYPED_SCHEMA
 from ledgerlint.sources import landing
-from ledgerlint.sources.files import move_file
-from ledgerlint.streaming.common import EPOCH, read_epochs, with_trigger, write_epoch
+from ledgerlint.sources.files import move_files
+from ledgerlint.streaming.common import EPOCH, read_epoch, read_epochs, with_trigger, write_epoch
 
 LOADED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), *LANDING_TYPED_SCHEMA.fields])
 
@@ -106,9 +106,8 @@ def start_consuming(
 
 
 def _archive_epoch(spark: SparkSession, out_dir: str, archive_dir: str, epoch_id: int) -> None:
-    consumed = read_epochs(spark, f"{out_dir}/consumed_files", CONSUMED_FILES_SCHEMA)
-    for r in consumed.where(F.col(EPOCH) == epoch_id).collect():
-        move_file(spark, r.path, f"{archive_dir.rstrip('/')}/{r.file_name}")
+    consumed = read_epoch(spark, f"{out_dir}/consumed_files", CONSUMED_FILES_SCHEMA, epoch_id)
+    move_files(spark, [(r.path, f"{archive_dir.rstrip('/')}/{r.file_name}") for r in consumed.collect()])
 
 
 def archive_consumed(spark: SparkSession, out_dir: str, archive_dir: str) -> None:

@@ -10,8 +10,8 @@ import pytest
 from ledgerlint.functions.rules import transaction_rules
 from ledgerlint.operators import metrics
 from ledgerlint.schema import HELD_COLUMNS, RAW_SCHEMA
-from ledgerlint.sources.files import move_file
-from ledgerlint.streaming import landing_files, raw_batches
+from ledgerlint.sources.files import move_file, move_files
+from ledgerlint.streaming import common, landing_files, raw_batches
 from tests.edge_rows import raw_row
 
 AS_OF = dt.datetime(2024, 1, 31)
@@ -318,3 +318,26 @@ def test_archiving_never_replaces_a_file(spark):
     assert move_file(spark, f"{root}/new", f"{root}/deep/er/new") and not move_file(spark, f"{root}/new", f"{root}/deep/er/new")
     with pytest.raises(FileNotFoundError):
         move_file(spark, f"{root}/none", f"{root}/other")
+
+
+def test_files_moved_side_by_side_never_replace_each_other(spark):
+    root = _tmp()
+    for i in range(30):
+        with open(f"{root}/{i}", "w") as fh:
+            fh.write(str(i))
+    move_files(spark, [(f"{root}/{i}", f"{root}/moved/{i}") for i in range(20)])
+    assert sorted(int(n) for n in os.listdir(f"{root}/moved") if n.isdigit()) == list(range(20))
+    with pytest.raises(FileExistsError):
+        move_files(spark, [(f"{root}/{i}", f"{root}/same") for i in range(20, 30)])
+    left = [f"{root}/same", *(f"{root}/{i}" for i in range(21, 30))]
+    assert [open(name).read() for name in left] == [str(i) for i in range(20, 30)]
+
+
+def test_archiving_lists_one_micro_batch_only(spark):
+    path = f"{_tmp()}/consumed_files"
+    for epoch in range(3):
+        files = spark.createDataFrame([(f"/landing/{epoch}.csv", f"{epoch}.csv")], landing_files.CONSUMED_FILES_SCHEMA)
+        common.write_epoch(files, path, epoch)
+    one = common.read_epoch(spark, path, landing_files.CONSUMED_FILES_SCHEMA, 1)
+    assert [r.file_name for r in one.collect()] == ["1.csv"] and len(one.inputFiles()) == 1
+    assert common.read_epoch(spark, path, landing_files.CONSUMED_FILES_SCHEMA, 7).collect() == []
