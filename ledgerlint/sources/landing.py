@@ -140,16 +140,21 @@ def file_name_of(path_col: str, components: int) -> F.Column:
     return F.array_join(F.slice(parts, -components, components), "/")
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str], name_components: int = 3) -> DataFrame:
+def read_lines(
+    spark: SparkSession, paths: str | Sequence[str], name_components: int = 3, numbered: bool = True
+) -> DataFrame:
     """Landing CSV files as landing lines: file name, line number and the six fields as text.
 
     Fields may hold delimiters, quotes and line breaks, and come back unchanged.
     ``line_no`` counts records within a file: the header is 1, the first data line 2.
     A file is read as a stream by one task, so its size is not bound by memory.  The
     result feeds the file flow the same way a stored table of landing lines does.
+    Numbering takes a second pass over the files; without it ``line_no`` is NULL.
     """
     reader = spark.read.schema(TEXT_FIELDS_SCHEMA).option("header", True).options(**CSV_READ_OPTIONS)
     name = file_name_of("_metadata.file_path", name_components).alias("file_name")
+    if not numbered:
+        return reader.csv(paths).select(name, F.lit(None).cast("long").alias("line_no"), *LANDING_COLUMNS)
     # Ids rise along each file, since no file is split; counting from a file's first id gives line numbers.
     rows = reader.csv(paths).select(name, F.monotonically_increasing_id().alias("_place"), *LANDING_COLUMNS)
     first = rows.groupBy("file_name").agg(F.min("_place").alias("_first"))

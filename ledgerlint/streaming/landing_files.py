@@ -81,10 +81,12 @@ def start_consuming(
     trigger: str | None = None,
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     name_components: int = 3,
+    numbered: bool = True,
 ) -> StreamingQuery:
     """Passes the lines of newly landed files to ``load``, micro-batch by micro-batch.
 
     The archive names a file by the last ``name_components`` parts of its path.
+    A loader that needs no line numbers reads each file once with ``numbered=False``.
     Call :func:`archive_consumed` once the stream has ended.
     """
 
@@ -94,7 +96,7 @@ def start_consuming(
         paths = [r.path for r in batch.collect()]
         names = ["/".join(path.split("/")[-name_components:]) for path in paths]
         if paths:
-            load(landing.read_lines(spark, [_literal(p) for p in paths], name_components), epoch_id)
+            load(landing.read_lines(spark, [_literal(p) for p in paths], name_components, numbered), epoch_id)
         consumed = spark.createDataFrame(list(zip(paths, names)), CONSUMED_FILES_SCHEMA)
         write_epoch(consumed.coalesce(1), f"{out_dir}/consumed_files", epoch_id)
 
@@ -142,7 +144,16 @@ def start_landing_load(
         write_epoch(rows, f"{out_dir}/rows", epoch_id)
 
     return start_consuming(
-        spark, landing_glob, out_dir, checkpoint, load, archive_dir, trigger, max_files_per_trigger, name_components
+        spark,
+        landing_glob,
+        out_dir,
+        checkpoint,
+        load,
+        archive_dir,
+        trigger,
+        max_files_per_trigger,
+        name_components,
+        numbered=False,
     )
 
 

@@ -10,6 +10,7 @@ import pytest
 from ledgerlint.functions.rules import transaction_rules
 from ledgerlint.operators import metrics
 from ledgerlint.schema import HELD_COLUMNS, RAW_SCHEMA
+from ledgerlint.sources import landing
 from ledgerlint.sources.files import move_file, move_files
 from ledgerlint.streaming import common, landing_files, raw_batches
 from tests.edge_rows import raw_row
@@ -341,3 +342,13 @@ def test_archiving_lists_one_micro_batch_only(spark):
     one = common.read_epoch(spark, path, landing_files.CONSUMED_FILES_SCHEMA, 1)
     assert [r.file_name for r in one.collect()] == ["1.csv"] and len(one.inputFiles()) == 1
     assert common.read_epoch(spark, path, landing_files.CONSUMED_FILES_SCHEMA, 7).collect() == []
+
+
+def test_lines_without_numbers_take_one_pass(spark):
+    root = _tmp()
+    _write_file(root, "landing/20240101/a.csv", ["1,2024-01-01 10:00:00,A,C,DEBIT,1", "2,,A,C,DEBIT,2"])
+    plain = landing.read_lines(spark, f"{root}/landing/*/*.csv", numbered=False)
+    counted = landing.read_lines(spark, f"{root}/landing/*/*.csv")
+    assert plain.schema.names == counted.schema.names
+    assert sorted(map(str, plain.drop("line_no").collect())) == sorted(map(str, counted.drop("line_no").collect()))
+    assert _plan(plain).count("FileScan csv") == 1
