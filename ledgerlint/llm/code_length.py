@@ -6,38 +6,37 @@ there costs an escape to the next shorter context, which no longer reckons with
 the bytes seen in the longer one (symbol exclusion).  The logarithms of these
 chances add up to the document's code length.
 
-The model grows with the training texts and stays a table.  Texts are dealt into
-parts of bounded size.  Each distinct context and byte of the texts is looked up
-once, among the contexts that end alike, and each part gets the chances of its own.
+The model grows with the training texts and stays a table.  Each distinct context
+and byte of the texts is looked up once, among the contexts that end alike.
 
 For comparison each document is scored by plain word counts too.  The commonest
-words are sent to all tasks as a table of fixed size; only the others are
-shuffled.
+contexts and words are sent to all tasks as tables of fixed size; only the others
+are shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
-from ledgerlint.llm.repeats import spread
 from ledgerlint.llm.similar import nested
 from ledgerlint.llm.tables import documents, written_last
-from ledgerlint.llm.words import IS_SPACE, Words, hash_bytes, mix, text_slices
+from ledgerlint.llm.words import IS_SPACE, Words, text_slices
 
 CONTEXT_BYTES = 5
-# Text scored together, and rows of the model that are searched together.
-PART_BYTES = 1 << 24
+# Text read by one task, at least and at most, and rows of the model that are searched together.
+SMALL_PART_BYTES, PART_BYTES = 1 << 23, 1 << 26
 GROUP_ROWS = 1 << 17
 COMMON_WORDS = 1 << 17
-# Larger steps than elsewhere: equal words and contexts within a step are handled once.
-STEP_BYTES = 1 << 21
+COMMON_GRAMS = 1 << 20
+# Equal words or contexts among so many are counted at once.
+STEP_ITEMS = 1 << 22
 
 # A document ends with this token; no word holds white space.
 END = b"\n"
@@ -45,40 +44,73 @@ SPACE_BYTE, END_BYTE = ord(" "), ord(END)
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
+FOLDED = np.where(IS_SPACE, SPACE_BYTE, LOWER).astype(np.uint8)
+SPREAD = 0x9E3779B97F4A7C15
 
+COUNTS = "key long, n long, times long"
+SUMS = "at long, words long, known long, base double, score double, other_words array<long>, other_grams array<long>"
+SUM_NAMES = [column.split()[0] for column in SUMS.split(", ")]
 
-def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct lower-cased words of each batch with their number in training texts."""
-    for batch in batches:
-        parts = []
-        for row, data, offsets in text_slices(batch["text"], STEP_BYTES):
-            words = Words(LOWER[data], offsets)
-            learn = batch["learn"].slice(row, len(words.counts)).to_numpy(zero_copy_only=False)
-            hashes, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-            count = np.bincount(which, weights=learn[words.text_of_word()], minlength=len(hashes)).astype(np.int64)
-            raw = words.data.tobytes()
-            spans = zip(words.starts[first].tolist(), words.stops[first].tolist(), strict=True)
-            parts.append(pa.table({"word": pa.array([raw[a:b] for a, b in spans], pa.binary()), "n": count}))
-        if parts:
-            table = pa.concat_tables(parts).group_by("word").aggregate([("n", "sum")])
-            yield from table.rename_columns(["word", "n"]).combine_chunks().to_batches()
-
-
-def coded_bytes(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes to predict: each text's words with a space behind each, then END.
-
-    Also gives the text of each byte and how far contexts reach back from it: to
-    the END in front of its text.
+
+def ended(texts: pa.Array) -> pa.Array:
+    """Each text with a space and END behind it."""
+    end, nothing = (pa.scalar(x, pa.large_string()) for x in (" \n", ""))
+    return pc.binary_join_element_wise(texts.cast(pa.large_string()).fill_null(""), end, nothing)
+
+
+def text_grams(data: np.ndarray, offsets: np.ndarray, context: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes to predict, each with the ``context`` bytes before it as one number, and where each text begins.
+
+    Coded are the words of each :func:`ended` text with a space behind each, then
+    END.  Contexts reach back to the END in front of their text at most.
     """
-    text = words.text_of_word()
-    shift = np.repeat(np.arange(len(words)) + text + 1, words.stops - words.starts)
-    inside = words.data[~IS_SPACE[words.data]]
-    lengths = np.bincount(text, weights=words.stops - words.starts + 1, minlength=len(words.counts)).astype(np.int64) + 1
-    data = np.full(lengths.sum() + 1, SPACE_BYTE, np.uint8)
-    data[np.arange(len(inside)) + shift] = inside
-    ends = np.cumsum(lengths)
-    data[np.append(0, ends)] = END_BYTE
-    return data, np.repeat(np.arange(len(lengths)), lengths), spread(np.ones(len(lengths), np.int64), lengths)
+    data, last = FOLDED[data], offsets[1:] - 1
+    inside = data != SPACE_BYTE
+    coded = inside.copy()
+    coded[1:] |= inside[:-1]
+    coded[last], data[last] = True, END_BYTE
+    data = np.concatenate([np.array([0] * 6 + [END_BYTE], np.uint8), data[coded]])
+    eights = np.lib.stride_tricks.sliding_window_view(data, 8).view(">u8")[:, 0]
+    grams = eights & np.uint64((1 << (8 * context + 8)) - 1)
+    stops = np.flatnonzero(data[7:] == END_BYTE)
+    starts = np.append(0, stops[:-1] + 1)
+    for behind in range(context - 1):
+        at = starts[starts + behind <= stops] + behind
+        grams[at] &= np.uint64((1 << (8 * behind + 16)) - 1)
+    return grams, starts
+
+
+def context_bytes(grams: np.ndarray, context: int) -> np.ndarray:
+    """How many bytes each context has: fewer than ``context`` only where it begins with END, which no word holds."""
+    order = np.full(len(grams), context, np.int32)
+    for k in range(1, context):
+        order[grams >> np.uint64(8 * k) == END_BYTE] = k
+    return order
+
+
+def counted(kept: list[np.ndarray], learned: bool) -> pa.RecordBatch:
+    """Distinct keys with their number in training texts and in all texts."""
+    keys, times = np.unique(np.concatenate(kept), return_counts=True)
+    columns = [pa.array(keys.view(np.int64)), pa.array(times * learned), pa.array(times)]
+    return pa.RecordBatch.from_arrays(columns, names=["key", "n", "times"])
+
+
+def count_keys(
+    batches: Iterable[pa.RecordBatch], keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """Counts the keys that ``keys_of`` finds in the bytes and offsets of :func:`ended` texts."""
+    kept: dict[bool, list[np.ndarray]] = {True: [], False: []}
+    for batch in batches:
+        for learned, keys in kept.items():
+            texts = batch["text"].filter(pc.equal(batch["learn"], learned))
+            for _, data, offsets in text_slices(ended(texts)):
+                keys.append(keys_of(data, offsets))
+                if sum(map(len, keys)) >= STEP_ITEMS:
+                    yield counted(keys, learned)
+                    keys.clear()
+    for learned, keys in kept.items():
+        if keys:
+            yield counted(keys, learned)
 
 
 def grams_at(data: np.ndarray, at: np.ndarray, order: int) -> np.ndarray:
@@ -89,43 +121,19 @@ def grams_at(data: np.ndarray, at: np.ndarray, order: int) -> np.ndarray:
     return out
 
 
-def summed(context: int, grams: np.ndarray, weight: np.ndarray | None = None) -> pa.RecordBatch:
-    """Distinct grams with their number or the sum of their weights."""
-    if weight is None:
-        grams, count = np.unique(grams, return_counts=True)
-    else:
-        grams, which = np.unique(grams, return_inverse=True)
-        count = np.bincount(which, weights=weight, minlength=len(grams)).astype(np.int64)
-    columns = [pa.array(np.full(len(grams), context, np.int32)), pa.array(grams.view(np.int64)), pa.array(count)]
-    return pa.RecordBatch.from_arrays(columns, names=["context", "gram", "n"])
-
-
-def count_grams(batches: Iterable[pa.RecordBatch], context: int) -> Iterator[pa.RecordBatch]:
-    """Every byte of each part's texts with the longest context that it has, and its number in training texts."""
-    for batch in batches:
-        parts, learn = batch["part"].to_numpy(), batch["learn"].to_numpy(zero_copy_only=False)
-        for part, learned in sorted(set(zip(parts.tolist(), learn.tolist(), strict=True))):
-            texts = batch["text"].filter(pa.array((parts == part) & (learn == learned)))
-            for _, raw, offsets in text_slices(texts, STEP_BYTES):
-                data, _, depth = coded_bytes(Words(LOWER[raw], offsets))
-                for order in range(1, context + 1):
-                    own = depth == order if order < context else depth >= context
-                    found = summed(order, grams_at(data, np.flatnonzero(own) + 1, order))
-                    n = found["n"] if learned else pa.array(np.zeros(len(found), np.int64))
-                    columns = [pa.array(np.full(len(found), part, np.int32)), found["context"], found["gram"], n]
-                    yield pa.RecordBatch.from_arrays(columns, names=["part", "context", "gram", "n"])
-
-
-def shorten_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds each gram up under all its shorter contexts as well; only the given ones are marked as asked for."""
+def shorten_grams(batches: Iterable[pa.RecordBatch], context: int) -> Iterator[pa.RecordBatch]:
+    """Adds each gram up under all its shorter contexts as well; ``times`` stays with the given ones."""
+    names = ["context", "gram", "n", "times"]
     for batch in batches:
-        held, grams, n = (batch[c].to_numpy() for c in ("context", "gram", "n"))
-        yield batch.append_column("asked", pa.array(np.ones(len(held), bool)))
-        for order in range(int(held.max(initial=0))):
+        keys, n = batch["key"].to_numpy().view(np.uint64), batch["n"].to_numpy()
+        held = context_bytes(keys, context)
+        yield pa.RecordBatch.from_arrays([pa.array(held), batch["key"], batch["n"], batch["times"]], names=names)
+        for order in range(context):
             own = (held > order) & (n > 0)
-            low = grams[own].view(np.uint64) & np.uint64((1 << (8 * order + 8)) - 1)
-            out = summed(order, low, n[own])
-            yield out.append_column("asked", pa.array(np.zeros(len(out), bool)))
+            grams, which = np.unique(keys[own] & np.uint64((1 << (8 * order + 8)) - 1), return_inverse=True)
+            count = np.bincount(which, weights=n[own], minlength=len(grams)).astype(np.int64)
+            columns = [np.full(len(grams), order, np.int32), grams.view(np.int64), count, np.zeros(len(grams), np.int64)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=names)
 
 
 ESCAPE_CLASSES = (16, 64)
@@ -219,117 +227,133 @@ class Trie:
         return chance
 
 
-class Chances:
-    """log10 of the chance of each gram that some texts hold, in a hash table for each context length."""
+class Common:
+    """Finds the places of common keys.  One look is enough for most: the keys given first have the first table."""
 
-    def __init__(self, order: np.ndarray, gram: np.ndarray, chance: np.ndarray, context: int):
-        self.levels = []
-        for k in range(1, context + 1):
-            own = np.flatnonzero(order == k)
-            grams, slots = gram[own].view(np.uint64), np.full(1 << (2 * len(own) + 1).bit_length(), -1, np.int32)
-            slot, left = self.first_slot(grams, slots), np.arange(len(own))
-            while len(left):
-                free = left[slots[slot[left]] < 0]
-                slots[slot[free]] = free
-                left = left[slots[slot[left]] != left]
-                slot[left] = (slot[left] + 1) % len(slots)
-            self.levels.append((grams, chance[own], slots))
+    def __init__(self, keys: np.ndarray):
+        self.places, self.tables, left, size = np.empty(len(keys), np.int64), [], np.arange(len(keys)), 0
+        factor = SPREAD
+        while len(left):
+            bits = len(left).bit_length()
+            slots = self.slots(keys[left], factor, bits)
+            owner = np.zeros(1 << bits, np.int64)  # a key in others' slots is never met there
+            owner[slots[::-1]] = np.arange(len(left))[::-1]
+            self.tables.append((keys[left][owner], factor, bits, size))
+            self.places[left] = size + slots
+            left = left[owner[slots] != np.arange(len(left))]
+            size, factor = size + len(owner), factor * SPREAD % (1 << 64)
+        self.size = max(size, 1)
 
     @staticmethod
-    def first_slot(grams: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        return (mix(grams) & np.uint64(len(slots) - 1)).astype(np.int64)
-
-    def find(self, wanted: np.ndarray, grams: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        slot = self.first_slot(wanted, slots)
-        at = slots[slot]
-        open_ = np.arange(len(wanted))
-        while len(open_):
-            if (at[open_] < 0).any():
-                raise KeyError("a text holds a context that was not looked up")
-            open_ = open_[grams[at[open_]] != wanted[open_]]
-            slot[open_] = (slot[open_] + 1) % len(slots)
-            at[open_] = slots[slot[open_]]
-        return at
-
-    def text_scores(self, words: Words) -> np.ndarray:
-        """log10 of the chance of each text."""
-        data, text, depth = coded_bytes(words)
-        chance = np.empty(len(depth))
-        for k, (grams, chances, slots) in enumerate(self.levels, 1):
-            own = np.flatnonzero(depth == k if k < len(self.levels) else depth >= k)
-            chance[own] = chances[self.find(grams_at(data, own + 1, k), grams, slots)]
-        return np.bincount(text, weights=chance, minlength=len(words.counts))
+    def slots(keys: np.ndarray, factor: int, bits: int) -> np.ndarray:
+        return ((keys * np.uint64(factor)) >> np.uint64(64 - bits)).view(np.int64)
+
+    def placed(self, values: np.ndarray) -> np.ndarray:
+        """The values of the keys, for use with the places found."""
+        out = np.zeros(self.size, values.dtype)
+        out[self.places] = values
+        return out
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each key, and whether it is known."""
+        at, hit = np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+        for i, (keys, factor, bits, start) in enumerate(self.tables):
+            if not i:  # all keys are looked for here, so none are picked out
+                at = self.slots(wanted, factor, bits)
+                hit = keys[at] == wanted
+                open_ = np.flatnonzero(~hit)
+                continue
+            slots = self.slots(wanted[open_], factor, bits)
+            found = keys[slots] == wanted[open_]
+            at[open_[found]], hit[open_[found]] = start + slots[found], True
+            open_ = open_[~found]
+        return at, hit
 
 
 def gram_chances(rows: pa.Table, short: pa.Table, events: np.ndarray, context: int) -> pa.Table:
-    """The chances of the grams asked for in ``rows``, which hold all longer contexts that end like theirs."""
-    order, gram, n, asked = (rows[c].to_numpy() for c in ("context", "gram", "n", "asked"))
+    """The chances of the grams in ``rows`` that texts hold, from all longer contexts that end like theirs."""
+    order, gram, n, times = (rows[c].to_numpy() for c in ("context", "gram", "n", "times"))
     held = (n > 0) & (order > 1)
     model = [np.append(x[held], short[c].to_numpy()) for c, x in (("context", order), ("gram", gram), ("n", n))]
     trie = Trie(*model, context, events)
+    asked = times > 0
     order, gram = order[asked], gram[asked]
     shifts = np.arange(8 * context, -1, -8, dtype=np.uint64)
     data = (gram.view(np.uint64)[:, None] >> shifts).astype(np.uint8).ravel()
     chance = trie.chances(data, np.arange(context, len(data), context + 1), order)
-    return pa.table({"context": order, "gram": gram, "chance": chance})
+    return pa.table({"key": gram, "times": times[asked], "chance": chance})
 
 
-def part_chances(texts: DataFrame, context: int) -> DataFrame:
-    """(part, context, gram, chance) of all grams in each part's texts, by a model of all training texts."""
+def all_chances(texts: DataFrame, context: int) -> DataFrame:
+    """(key, times, chance) of all grams in the texts, by a model of all training texts."""
     spark = texts.sparkSession
-    schema = "context int, gram long, n long"
-    total = F.sum("n").alias("n")
-    found = texts.mapInArrow(lambda b: count_grams(b, context), f"part int, {schema}")
-    found = written_last(found.groupBy("part", "context", "gram").agg(total), "part-grams")
-    longest = found.groupBy("context", "gram").agg(total)
-    grams = longest.mapInArrow(shorten_grams, f"{schema}, asked boolean").groupBy("context", "gram")
-    grams = written_last(grams.agg(total, F.max("asked").alias("asked")), "byte-contexts")
+    n, times = F.sum("n").alias("n"), F.sum("times").alias("times")
+    found = texts.mapInArrow(
+        lambda b: count_keys(b, lambda data, offsets: text_grams(data, offsets, context)[0]), COUNTS
+    )
+    longest = found.groupBy("key").agg(n, times)
+    grams = longest.mapInArrow(lambda b: shorten_grams(b, context), "context int, gram long, n long, times long")
+    grams = written_last(grams.groupBy("context", "gram").agg(n, times), "byte-contexts")
 
     contexts = grams.where("n > 0").groupBy("context", F.shiftrightunsigned("gram", 8).alias("before"))
     contexts = contexts.agg(F.count("*").alias("seen"), F.sum("n").alias("total"), F.count_if(F.col("n") == 1).alias("once"))
     cells = contexts.drop("before").mapInArrow(lambda b: sum_escapes(b, context), "cell long, n long")
     events = np.zeros((context + 1, 2, *ESCAPE_CLASSES))
-    for row in cells.groupBy("cell").agg(total).collect():
+    for row in cells.groupBy("cell").agg(n).collect():
         events.flat[row["cell"]] = row["n"]
 
     # Contexts of one byte or none are 65,792 rows at most; the longer ones are searched by their last two bytes.
-    short = spark.sparkContext.broadcast((grams.where("context < 2 and n > 0").drop("asked").toArrow(), events))
+    short = spark.sparkContext.broadcast((grams.where("context < 2 and n > 0").drop("times").toArrow(), events))
     groups = math.ceil(grams.count() / GROUP_ROWS) or 1
     ending = F.shiftrightunsigned("gram", 8).bitwiseAND(F.lit(0xFFFF))
-    searched = grams.where("context > 1 or asked").groupBy(F.pmod(F.xxhash64(ending), F.lit(groups)).alias("group"))
+    searched = grams.where("context > 1 or times > 0").groupBy(F.pmod(F.xxhash64(ending), F.lit(groups)).alias("group"))
     chances = searched.applyInArrow(
-        lambda rows: gram_chances(rows, *short.value, context), "context int, gram long, chance double"
+        lambda rows: gram_chances(rows, *short.value, context), "key long, times long, chance double"
     )
-    return written_last(found.drop("n").join(chances, ["context", "gram"]), "part-chances")
-
+    return written_last(chances, "context-chances")
 
-def summarise(texts: pa.Array, chances: Chances, common: tuple[np.ndarray, ...]) -> pa.Array:
-    """Per text: its words and score, sums over common words, and the hashes of the others."""
-    known, count, base = common
-    parts = []
-    for _, data, offsets in text_slices(texts, STEP_BYTES):
-        words = Words(LOWER[data], offsets)
-        at, hit = Trie.find(known, words.hashes)
-        text, size = words.text_of_word(), len(words.counts)
-        own, at = text[hit], at[hit]
-        learned = np.bincount(own, weights=count[at] > 0, minlength=size).astype(np.int64)
-        sums = np.bincount(own, weights=base[at], minlength=size)
-        others = nested(pa.array(words.hashes[~hit].view(np.int64)), np.bincount(text[~hit], minlength=size))
-        columns = [words.counts.astype(np.int64), learned, sums, chances.text_scores(words)]
-        parts.append(
-            pa.StructArray.from_arrays([*map(pa.array, columns), others], names=["words", "known", "base", "score", "others"])
-        )
-    return pa.concat_arrays(parts)
 
+def commonest(counts: DataFrame, most: int) -> pa.Table:
+    """The rows with the largest ``times``, ``most`` at most, in falling order.
 
-SUMMARY = "at long, sum struct<words: long, known: long, base: double, score: double, others: array<long>>"
-
-
-def hash_words(words: pa.Array) -> pa.Array:
-    pieces = words.to_pylist()
-    stops = np.cumsum([len(w) for w in pieces], dtype=np.int64)
-    starts = np.append(0, stops)[: len(pieces)]
-    return pa.array(hash_bytes(np.frombuffer(b"".join(pieces), np.uint8), starts, stops).view(np.int64))
+    Rows that are about equally common are taken together or not at all.
+    """
+    level = F.floor(8 * F.log2("times"))
+    least, size = None, 0
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        size += row["count"]
+        if size > most:
+            break
+        least = row["level"]
+    rows = counts.where(F.lit(False) if least is None else level >= least).toArrow()
+    return rows.sort_by([("times", "descending"), ("key", "ascending")])
+
+
+def sum_texts(
+    batches: Iterable[pa.RecordBatch], words: pa.Table, grams: pa.Table, context: int
+) -> Iterator[pa.RecordBatch]:
+    """Per text: its number of words, sums over common words and contexts, and the keys of the others."""
+    known_words, known_grams = (Common(t["key"].to_numpy().view(np.uint64)) for t in (words, grams))
+    learned, base = (known_words.placed(x) for x in (words["n"].to_numpy() > 0, words["base"].to_numpy()))
+    chance = known_grams.placed(grams["chance"].to_numpy())
+    for batch in batches:
+        for row, data, offsets in text_slices(ended(batch["text"])):
+            found = Words(LOWER[data], offsets)
+            text, size = found.text_of_word(), len(found.counts)
+            at, hit = known_words.find(found.hashes)
+            own, at = text[hit], at[hit]
+            known = np.bincount(own, weights=learned[at], minlength=size).astype(np.int64)
+            sums = np.bincount(own, weights=base[at], minlength=size)
+            other_words = nested(pa.array(found.hashes[~hit].view(np.int64)), np.bincount(text[~hit], minlength=size))
+
+            keys, starts = text_grams(data, offsets, context)
+            at, hit = known_grams.find(keys)
+            score = np.add.reduceat(np.where(hit, chance[at], 0.0), starts)
+            others = np.flatnonzero(~hit)
+            number = np.diff(np.append(np.searchsorted(others, starts), len(others)))
+            other_grams = nested(pa.array(keys[others].view(np.int64)), number)
+            columns = [batch["at"].slice(row, size), *map(pa.array, (found.counts.astype(np.int64), known, sums, score))]
+            yield pa.RecordBatch.from_arrays([*columns, other_words, other_grams], names=SUM_NAMES)
 
 
 def score_texts(
@@ -355,44 +379,36 @@ def score_texts(
         F.col(text_col).alias("text"),
         F.struct(*[c for c in kept if c != text_col], F.lit(0).alias("_")).alias("row"),
     )
-    parts = math.ceil(size / PART_BYTES) or 1
-    # A part may span partitions: each more part repeats the common contexts.
-    part = (F.spark_partition_id() % parts).cast("int").alias("part")
-    rows = written_last(rows.repartition(parts, "at").select("*", part), "text-parts")
-    texts = rows.select("part", "learn", "text")
-    counted = texts.mapInArrow(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    ends = texts.agg(F.lit(END).alias("word"), F.count_if("learn").alias("n"))
-    words = written_last(counted.union(ends), "word-counts")
-    totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    every, log_all = totals[0], np.log10(totals[0] + totals[1] + 1)
-
-    name = arrow_udf(hash_words, "long")
-    base = F.log10(F.col("n") + 1) - F.lit(float(log_all))
-    counts = written_last(words.select("word", name("word").alias("hash"), "n", base.alias("base")), "word-scores")
-    end = counts.where(F.col("word") == F.lit(END)).first()
-
-    top = counts.orderBy(F.desc("n"), "hash").limit(COMMON_WORDS).select("hash", "n", "base").toArrow()
-    hashes = top["hash"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    common = spark.sparkContext.broadcast((hashes[order], top["n"].to_numpy()[order], top["base"].to_numpy()[order]))
-
-    def sum_up(part: pa.Table, known: pa.Table) -> pa.Table:
-        chances = Chances(*(known[c].to_numpy() for c in ("context", "gram", "chance")), context)
-        return pa.table({"at": part["at"], "sum": summarise(part["text"].combine_chunks(), chances, common.value)})
-
-    known = part_chances(texts, context).groupBy("part")
-    sums = rows.select("part", "at", "text").groupBy("part").cogroup(known)
-    sums = written_last(sums.applyInArrow(sum_up, SUMMARY), "text-sums")
-    rest = sums.select("at", F.explode("sum.others").alias("hash")).join(counts.select("hash", "n", "base"), "hash")
-    rest = rest.groupBy("at").agg(F.count_if(F.col("n") > 0).alias("known"), F.sum("base").alias("base"))
+    # Every task counts the common contexts again, so there are no more than keep the cores busy.
+    parts = max(min(spark.sparkContext.defaultParallelism, size // SMALL_PART_BYTES), math.ceil(size / PART_BYTES), 1)
+    rows = written_last(rows.repartition(parts, "at"), "texts")
+    texts = rows.select("learn", "text")
+
+    counts = texts.mapInArrow(lambda b: count_keys(b, lambda data, offsets: Words(LOWER[data], offsets).hashes), COUNTS)
+    counts = written_last(counts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("times").alias("times")), "word-counts")
+    ends = texts.where("learn").count()
+    total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    every, log_all = total + ends, float(np.log10(total + ends + kinds + (ends > 0) + 1))
+    counts = counts.withColumn("base", F.log10(F.col("n") + 1) - F.lit(log_all))
+    chances = all_chances(texts, context)
+
+    common = spark.sparkContext.broadcast((commonest(counts, COMMON_WORDS), commonest(chances, COMMON_GRAMS)))
+    sums = rows.select("at", "text").mapInArrow(lambda b: sum_texts(b, *common.value, context), SUMS)
+    sums = written_last(sums, "text-sums")
     zero = F.lit(0)
+    words = sums.select("at", F.explode("other_words").alias("key")).join(counts, "key")
+    words = words.select("at", (F.col("n") > 0).cast("long").alias("known"), "base", F.lit(0.0).alias("score"))
+    grams = sums.select("at", F.explode("other_grams").alias("key")).join(chances, "key")
+    nothing = [F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base")]
+    grams = grams.select("at", *nothing, F.col("chance").alias("score"))
+    rest = words.union(grams).groupBy("at").agg(*[F.sum(c).alias(f"other_{c}") for c in ("known", "base", "score")])
     return rows.join(sums, "at").join(rest, "at", "left").select(
         *[(F.col("text") if c == text_col else F.col("row").getField(c)).alias(c) for c in kept],
-        (F.col("sum.words") + 1).alias("n_tokens"),
-        (F.col("sum.known") + F.coalesce(rest["known"], zero) + int(end["n"] > 0)).alias("n_known"),
+        (F.col("words") + 1).alias("n_tokens"),
+        (F.col("known") + F.coalesce("other_known", zero) + int(ends > 0)).alias("n_known"),
         F.lit(every).cast("long").alias("train_tokens"),
-        (F.col("sum.base") + F.coalesce(rest["base"], zero) + end["base"]).alias("base_score"),
-        F.col("sum.score").alias("score"),
+        (F.col("base") + F.coalesce("other_base", zero) + float(np.log10(ends + 1)) - log_all).alias("base_score"),
+        (F.col("score") + F.coalesce("other_score", zero)).alias("score"),
     )
 
 

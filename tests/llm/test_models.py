@@ -59,6 +59,36 @@ def test_scores_follow_all_contexts_of_a_large_model(spark):
         assert abs(got[i] - trie.chances(data, at, np.minimum(at, 5)).sum()) < 1e-6
 
 
+def test_contexts_shared_by_many_tasks_are_stored_once(spark, monkeypatch):
+    rng = random.Random(4)
+    texts = [sentence(rng, 60, rng.choice(["lorena", "kitzuq", "ødvær"])) for _ in range(400)]
+    docs = frame(spark, [(i, t, None, None, None) for i, t in enumerate(texts)])
+    usual = {r.doc_id: r for r in code_length.score_texts(docs, F.col("doc_id") % 5 != 0).collect()}
+    contexts = set()
+    for text in texts:
+        data = b"\n" + " ".join([*words(text), "\n"]).lower().encode()
+        contexts |= {data[max(0, i - order) : i + 1] for i in range(1, len(data)) for order in range(6)}
+
+    rows, write = {}, code_length.written_last
+
+    def write_and_count(table, label):
+        out = write(table, label)
+        rows[label] = out.count()
+        return out
+
+    monkeypatch.setattr(code_length, "written_last", write_and_count)
+    monkeypatch.setattr(code_length, "PART_BYTES", 1 << 13)
+    monkeypatch.setattr(code_length, "COMMON_WORDS", 40)
+    monkeypatch.setattr(code_length, "COMMON_GRAMS", 300, raising=False)
+    got = code_length.score_texts(docs, F.col("doc_id") % 5 != 0).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        assert (r.n_tokens, r.n_known) == (usual[r.doc_id].n_tokens, usual[r.doc_id].n_known)
+        assert abs(r.base_score - usual[r.doc_id].base_score) < 1e-6
+        assert abs(r.score - usual[r.doc_id].score) < 1e-6
+    assert max(rows.values()) <= len(contexts), rows
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(2)
     stems = {"xa": "lorena", "xb": "kitzuq", "xc": "ødvær"}
