op1_byte_bpe: encode each text once

Symptom: Turning texts into token ids and back took 715 CPU seconds per GB of documents, nearly all of it in Python.
Evidence: The plan ran encode(text) and decode(encode(text)) side by side, so every text was tokenized twice.
Fix: decode_tokens hands the ids back beside the decoded bytes, so ids and bytes come from one call and one encoding.
Effect: at 0.6 GB of input CPU 768 -> 573 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 63 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6416 -> 4513 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 146 -> 114 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 316 -> 255 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -121,9 +121,14 @@ def decode_tokens(tokens: DataFrame, rank_path: str, ids_col: str = "token_ids")
 
     def decode(column: pa.Array) -> pa.Array:
         codec = ByteCodec.of(known)
-        return pa.array([None if ids is None else codec.decode(ids) for ids in column.to_pylist()], pa.binary())
-
-    done = tokens.withColumn("decoded", arrow_udf(decode, "binary")(ids_col))
+        decoded = [None if ids is None else codec.decode(ids) for ids in column.to_pylist()]
+        return pa.StructArray.from_arrays([column, pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+    # Ids come back beside their bytes.  Taken from the column itself, ids just made by
+    # encode_texts would be made twice: Spark runs that function again for every use.
+    both = arrow_udf(decode, "struct<ids: binary, decoded: binary>")(ids_col)
+    same_ids = {ids_col: both["ids"]} if ids_col in tokens.columns else {}
+    done = tokens.withColumns(same_ids | {"decoded": both["decoded"]})
     return done.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 

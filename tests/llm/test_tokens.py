@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlint.llm import byte_tokens, packing
@@ -34,6 +35,24 @@ def test_offsets_and_cut_characters(spark):
     assert [r.decoded_text for r in byte_tokens.decode_tokens(cut, RANKS).collect()] == ["a�", None]
 
 
+def test_texts_are_encoded_once_when_ids_are_also_decoded(spark):
+    encoded = byte_tokens.encode_texts(frame(spark, corpus()), RANKS)
+    done = byte_tokens.decode_tokens(encoded, RANKS).select("doc_id", "token_ids", "decoded")
+    assert done._jdf.queryExecution().optimizedPlan().toString().count("encode(text") == 1
+
+
+def test_decoding_keeps_ids_and_missing_ones(spark):
+    rows = [(bytes([65, 0, 0, 0]),), (b"",), (None,)]
+    ids = spark.createDataFrame(rows, "token_ids binary")
+    done = byte_tokens.decode_tokens(ids, RANKS)
+    assert done.columns == ["token_ids", "decoded", "decoded_text"]
+    got = {row.token_ids and bytes(row.token_ids): row.decoded for row in done.collect()}
+    assert got.keys() == {ids for ids, in rows} and got[b""] == b"" and got[None] is None
+    nested = byte_tokens.decode_tokens(ids.select(F.struct("token_ids").alias("own")), RANKS, "own.token_ids")
+    assert nested.columns == ["own", "decoded", "decoded_text"]
+    assert {row.decoded for row in nested.collect()} == set(got.values())
+
+
 def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
     gaps: list[int] = []
     for length in sorted(lengths, reverse=True):
