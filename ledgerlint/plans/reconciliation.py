clean_row_provenance: whole raw rows are shuffled once

Symptom: Tracing clean rows to their raw rows shuffled 370 MB for 0.07 GB of tables.
Evidence: Raw rows were shuffled to be grouped by all their columns (141 MB), then again to be joined with the clean table by the same columns (145 MB), because the join deals rows out by other expressions.
Fix: Equal rows of both tables are grouped in one aggregation instead of grouped and joined. Versions of one id are still spread over tasks, and copies are still combined before the shuffle.
Effect: at 1 GB of input CPU 485 -> 406 s, shuffle 4.10 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 1631 -> 1374 s, shuffle 24.78 -> 14.97 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 5.92 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 570 -> 638 MB; with hot keys, at 1 GB of input CPU 420 -> 400 s, shuffle 4.16 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 369 -> 403 MB.

@@ -97,11 +97,15 @@ def provenance(clean: DataFrame, raw: DataFrame, recorded: DataFrame) -> DataFra
     The source of a clean row equals it in every column; of several, the one of the first
     batch counts, then the least row id.  Without a source, ``origin`` tells whether
     the id is in the raw table with other values (``changed``) or not at all (``unknown``).
+    Equal rows of both tables meet in one aggregation, which spreads the versions of an id.
     """
-    first = F.min(F.struct("batch_id", "src_row_id")).alias("source")
-    sources = raw.where("trans_id IS NOT NULL").groupBy(*TXN_COLUMNS).agg(first)
-    same = [clean[c].eqNullSafe(sources[c]) if c != "trans_id" else clean[c] == sources[c] for c in TXN_COLUMNS]
-    traced = clean.join(sources, same, "left").select(clean["trans_id"], "source")
+    sources = raw.where("trans_id IS NOT NULL").withColumn("source", F.struct("batch_id", "src_row_id"))
+    rows = sources.select(*TXN_COLUMNS, "source", F.lit(0).alias("clean_rows")).unionByName(
+        clean.select(*TXN_COLUMNS, F.lit(None).alias("source"), F.lit(1).alias("clean_rows"))
+    )
+    alike = rows.groupBy(*TXN_COLUMNS).agg(F.min("source").alias("source"), F.sum("clean_rows").alias("clean_rows"))
+    each = F.explode(F.sequence(F.lit(1), "clean_rows"))
+    traced = alike.where("clean_rows > 0").select("trans_id", "source", each)
     ids = raw.select(F.col("trans_id").alias("_id")).distinct()
     traced = traced.join(ids, F.col("source").isNull() & (F.col("trans_id") == F.col("_id")), "left")
     origin = F.when(F.col("source").isNotNull(), "found").when(F.col("_id").isNotNull(), "changed").otherwise("unknown")
