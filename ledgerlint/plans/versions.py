multi_version_keys: count versions without copying rows

Symptom: Counting the versions of each id shuffled 464 MB for 0.06 GB of raw transactions.
Evidence: To count distinct amounts and distinct batches in one aggregation, Spark made three rows of each version (4.4 million of 1.5 million) and shuffled them twice, 200 and 181 MB, after a first shuffle of 83 MB that removed copies.
Fix: A window over each id's batch marks the first of all copies and the first row of the batch, so versions and batches become sums. Amounts are counted by grouping per id and amount, then per id. An id with very many versions is spread over tasks by its batches.
Effect: at 1 GB of input CPU 421 -> 270 s, shuffle 4.87 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 772 -> 336 MB; at 6 GB of input CPU 1684 -> 900 s, shuffle 29.47 -> 14.59 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.11 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 638 -> 302 MB; with hot keys, at 1 GB of input CPU 404 -> 293 s, shuffle 4.87 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 772 -> 336 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlint import config
@@ -174,17 +174,30 @@ FROM flags GROUP BY load_date
 def multi_version_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids stored in several versions: how many, over what time span, and whether amounts conflict.
 
-    Retried copies are collapsed first (they are identical in every column), so
-    each version counts once.
+    Retried copies (identical in every column) count as one version.  Rows are
+    counted within an id's batch, then per id and amount, then per id, so an id
+    with very many versions is spread over tasks by its batches.
     """
     raw = read_table(spark, tables_dir, RAW).filter(F.col("trans_id").isNotNull())
-    versions = raw.select("src_row_id", "batch_id", "trans_id", "trans_timestamp", "amount").distinct()
-    per_id = versions.groupBy("trans_id").agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.min("trans_timestamp").alias("first_seen"),
-        F.max("trans_timestamp").alias("last_seen"),
-        F.count_distinct("amount").alias("distinct_amounts"),
-        F.count_distinct("batch_id").alias("batches"),
+    in_batch = Window.partitionBy("trans_id", "batch_id").orderBy("src_row_id", "trans_timestamp", "amount")
+    place, first_copy = F.row_number().over(in_batch), F.rank().over(in_batch)
+    rows = raw.select(
+        "trans_id",
+        "trans_timestamp",
+        "amount",
+        (place == first_copy).cast("long").alias("versions"),
+        ((place == 1) & F.col("batch_id").isNotNull()).cast("long").alias("batches"),
+    )
+    versions, batches = F.sum("versions").alias("versions"), F.sum("batches").alias("batches")
+    per_amount = rows.groupBy("trans_id", "amount").agg(
+        versions, batches, F.min("trans_timestamp").alias("first_seen"), F.max("trans_timestamp").alias("last_seen")
+    )
+    per_id = per_amount.groupBy("trans_id").agg(
+        versions,
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.count("amount").alias("distinct_amounts"),
+        batches,
     )
     return per_id.filter(F.col("versions") > 1)
 
